@@ -276,3 +276,28 @@ def spread_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.price_ladder(P.latest_prices(_history(spark, tables_dir), sort=False))
+
+
+# -- exports and the current-price table -----------------------------------------
+
+def export_cube(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the dashboard record sets; output goes to a fresh work folder unless given."""
+    from shelfwatch.plans import export as EX
+    from shelfwatch.session import new_work_dir
+    return EX.export_cube(spark, _history(spark, tables_dir), out_dir or new_work_dir(spark, "cube"))
+
+
+def export_cube_document(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from shelfwatch.plans import export as EX
+    from shelfwatch.session import new_work_dir
+    return EX.export_cube_document(spark, _history(spark, tables_dir),
+                                   out_dir or new_work_dir(spark, "cube-document"))
+
+
+def current_prices_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
+                         max_runs_per_merge: int = 2000) -> DataFrame:
+    """Merge the history run by run into a current-price table (new table unless given)."""
+    from shelfwatch.plans import merge as M
+    from shelfwatch.session import new_work_dir
+    return M.merge_history(spark, _history(spark, tables_dir),
+                           table_dir or new_work_dir(spark, "current-prices"), max_runs_per_merge)

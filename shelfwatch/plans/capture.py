@@ -53,6 +53,11 @@ def scrape_observations_detailed(pages: DataFrame, retailers: DataFrame) -> Data
     """
     pages = unique_pages(pages)
     extracted = cut_lineage(X.extract_with_errors(pages))
+    return observations_from_extracted(pages, extracted, retailers)
+
+
+def observations_from_extracted(pages: DataFrame, extracted: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Observation rows from page metadata and the cards already extracted from those pages."""
     cards = extracted.where(F.col("parse_error").isNull()).drop("parse_error")
     admitted = admit_page_cards(cards, retailers)
     ok = build_observations_from_parsed(admitted, "url", keep=("run_id", "query_index", "page_id", "card_index"))
