@@ -85,13 +85,13 @@ def _capped_admission(eligible: DataFrame, page_order: list[str], card_order: li
         F.min(F.struct(*card_order, *page_order, cap, *payload)).alias("_c"))
     firsts = firsts.select(*RUN_KEYS, "_page_no", "sku",
                            *[F.col(f"_c.{c}").alias(c) for c in card_order + page_order + [cap] + payload])
+    if eligible.limit(1).count() == 0:
+        return firsts.drop("_page_no").limit(0)
     # Written once, partitioned by sweep position, so every step reads only its own pages.
     staged = new_work_dir(spark, "admission")
     firsts.write.partitionBy("_page_no").parquet(staged)
     firsts = spark.read.parquet(staged)
     n_steps = firsts.agg(F.max("_page_no")).first()[0]
-    if n_steps is None:
-        return firsts.drop("_page_no").limit(0)
 
     seen: DataFrame | None = None
     admitted_parts: list[DataFrame] = []
