@@ -33,11 +33,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder and drop its lineage.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared work folder and read it back.
 
-    Iterative jobs call this between steps so a lost executor never forces a
-    replay of every earlier step.
+    The result has no lineage: a lost executor re-reads the written files
+    instead of replaying every earlier step, and a DataFrame used several
+    times is computed once. One write job, unlike ``checkpoint()``, which
+    computes its input twice unless it is also cached.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -131,3 +131,13 @@ def test_brand_allowed_ignores_case_not_padding(spark):
                                "brand string, brand_filter array<string>")
     got = [r[0] for r in df.select(A.brand_allowed(F.col("brand"), F.col("brand_filter"))).collect()]
     assert got == [True, False, True, False]
+
+
+def test_page_by_page_sweep_matches_sequential_loop(spark, sf001, monkeypatch):
+    # Treat every run as too large to fold, so all binding runs take the distributed sweep.
+    monkeypatch.setattr(A, "FOLD_MAX_CARDS", 0)
+    feed = CAP.unique_cards(TB.read_feed_cards(spark, sf001))
+    retailers = TB.read_retailers(spark, sf001).withColumn("max_skus_per_run", F.lit(1))
+    expected = _sequential_admission(feed.collect(), retailers.collect())
+    got = {(r.retailer, r.run_id, r.sku, r.card_id) for r in CAP.cap_per_page(feed, retailers).collect()}
+    assert got == expected
