@@ -23,18 +23,15 @@ SIZE_PATTERN = rf"(?iU)([0-9.]+)[{WS}]*(ml|l)(?![\p{{L}}\p{{N}}_])"
 
 def pack_count(name: Column) -> Column:
     """Units in the pack: 2 for a twin pack, N for "N pack", else 1."""
-    count = first_match(name, COUNT_PATTERN).try_cast("int")
-    digits = first_match(name, COUNT_PATTERN)
-    return (F.when(name.rlike(TWIN_PATTERN), F.lit(2))
-            .when(digits.isNotNull(), count)
-            .when(name.isNotNull(), F.lit(1)))
+    return F.when(name.rlike(TWIN_PATTERN), F.lit(2)).otherwise(
+        F.coalesce(first_match(name, COUNT_PATTERN).try_cast("int"), F.lit(1)))
 
 
 def unit_litres(name: Column) -> Column:
     """Unit size in litres from the first size in the name; NULL when absent or unreadable."""
     value = first_match(name, SIZE_PATTERN, 1).try_cast("double")
-    unit = F.lower(F.regexp_extract(name, SIZE_PATTERN, 2))
-    return F.when(unit == "ml", value / F.lit(1000.0)).otherwise(value)
+    divisor = F.when(F.lower(F.regexp_extract(name, SIZE_PATTERN, 2)) == "ml", F.lit(1000.0)).otherwise(F.lit(1.0))
+    return value / divisor
 
 
 def round_binary_half_even(x: Column, places: int) -> Column:
@@ -45,13 +42,12 @@ def round_binary_half_even(x: Column, places: int) -> Column:
 
 def total_litres(unit: Column, count: Column) -> Column:
     """Volume of the whole pack to 4 places; NULL when the unit size is NULL or 0."""
-    return F.when(unit.isNotNull() & (unit != 0), round_binary_half_even(unit * count, 4))
+    return round_binary_half_even(F.nullif(unit, F.lit(0.0)) * count, 4)
 
 
 def unit_price(price: Column, litres: Column) -> Column:
     """Price per litre to 2 places; NULL when price or volume is NULL or 0."""
-    ok = price.isNotNull() & (price != 0) & litres.isNotNull() & (litres != 0)
-    return F.when(ok, round_binary_half_even(F.try_divide(price, litres), 2))
+    return round_binary_half_even(F.try_divide(F.nullif(price, F.lit(0.0)), F.nullif(litres, F.lit(0.0))), 2)
 
 
 def quantity_columns(name: Column, price: Column) -> dict[str, Column]:

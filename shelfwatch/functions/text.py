@@ -47,6 +47,9 @@ def contains_any(text: Column, words: tuple[str, ...]) -> Column:
 
 
 def first_match(text: Column, pattern: str, group: int = 1) -> Column:
-    """The group of the leftmost regex match, or NULL when there is none."""
-    m = F.regexp_extract(text, pattern, group)
-    return F.when(m != "", m)
+    """The group of the leftmost regex match, or NULL when there is none.
+
+    Like the other helpers, it references its input once, so nesting
+    helpers never multiplies regex evaluations when Spark inlines them.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))

@@ -16,24 +16,25 @@ from shelfwatch.functions import quantities as Q
 from shelfwatch.functions.labels import name_pack
 from shelfwatch.functions.text import WS, non_empty, remove_white_space
 from shelfwatch.operators.prices import ok_rows
-from shelfwatch.schema import HISTORY_COLUMNS
+from shelfwatch.sources.tables import collapse_copies
 
 PRODUCT_KEYS = ["retailer", "product_id"]
 
 
-def one_per_run(history: DataFrame) -> DataFrame:
-    """Collapse repeated rows: rows equal in (run_id, product_id) are copies of each other."""
-    return history.dropDuplicates(["run_id", "product_id"])
+def one_per_run(history: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns, once per (run_id, product_id).
+
+    Stored rows equal in run_id and product_id are copies of each other, so
+    the distinct projected rows are exactly one per run and product.
+    """
+    return collapse_copies(history, columns)
 
 
-def distinct_rows(history: DataFrame) -> DataFrame:
-    """One copy of every stored row (repeated rows share run_id and product_id)."""
-    return one_per_run(history).select(*HISTORY_COLUMNS)
+SERIES_COLUMNS = ["retailer", "product_id", "run_id", "scraped_at", "base_price", "clubcard_price_text"]
 
 
 def _priced_series(history: DataFrame) -> DataFrame:
-    df = one_per_run(ok_rows(history).where(F.col("base_price").isNotNull()))
-    return df
+    return one_per_run(ok_rows(history).where(F.col("base_price").isNotNull()), SERIES_COLUMNS)
 
 
 def _series_order() -> list[Column]:
@@ -87,7 +88,7 @@ def delisted_products(history: DataFrame, gap_days: int = 7) -> DataFrame:
 
 def promo_frequency(history: DataFrame) -> DataFrame:
     """How often each product is seen on promotion, repeated rows counted once."""
-    df = one_per_run(ok_rows(history))
+    df = one_per_run(ok_rows(history), SERIES_COLUMNS)
     agg = df.groupBy(*PRODUCT_KEYS).agg(
         F.count(F.lit(1)).alias("observations"),
         F.count_if(non_empty(F.col("clubcard_price_text"))).alias("promoted"),
@@ -163,7 +164,8 @@ AUDITED_COLUMNS = ["container", "is_flavoured", "pack", "pack_count", "sugar_cla
 
 def enrichment_audit(history: DataFrame) -> DataFrame:
     """Stored rows whose derived attributes differ from what the current rules give."""
-    df = one_per_run(ok_rows(history).where(F.col("title").isNotNull()))
+    df = one_per_run(ok_rows(history).where(F.col("title").isNotNull()),
+                     ["run_id", "product_id", "retailer", "title", "base_price"] + AUDITED_COLUMNS)
     title = F.col("title")
     df = df.withColumn("_pack", name_pack(title))
     df = df.withColumns({
@@ -178,8 +180,14 @@ def enrichment_audit(history: DataFrame) -> DataFrame:
     df = df.withColumn("_d_total_litres", Q.total_litres(F.col("_unit"), F.col("_d_pack_count")))
     df = df.withColumn("_d_unit_price", Q.unit_price(F.col("base_price"), F.col("_d_total_litres")))
     flags = [F.when(~F.col(c).eqNullSafe(F.col(f"_d_{c}")), F.lit(c)) for c in AUDITED_COLUMNS]
-    df = df.withColumn("mismatched", F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull())))
-    return df.where(F.size("mismatched") > 0).select("run_id", "product_id", "retailer", "mismatched")
+    # One row per mismatching column, regrouped per row. Exploding instead of
+    # filtering on the array keeps the optimizer from pushing a predicate over
+    # the derived attributes below the deduplication, where it would re-run
+    # every rule once per stored copy and per reference.
+    names = df.select("run_id", "product_id", "retailer",
+                      F.explode(F.filter(F.array(*flags), lambda x: x.isNotNull())).alias("_column"))
+    return names.groupBy("run_id", "product_id", "retailer").agg(
+        F.array_sort(F.collect_list("_column")).alias("mismatched"))
 
 
 def approx_distinct_products(history: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -231,7 +239,7 @@ def promo_depth(history: DataFrame) -> DataFrame:
     the fraction saved (0.25 = 25% off); NULL when the text has no known form
     or the shelf price is missing or zero.
     """
-    df = one_per_run(ok_rows(history).where(non_empty(F.col("clubcard_price_text"))))
+    df = one_per_run(ok_rows(history).where(non_empty(F.col("clubcard_price_text"))), SERIES_COLUMNS)
     t = F.col("clubcard_price_text")
     price = F.col("base_price")
     multibuy_n = _amount(t, MULTIBUY_PATTERN, 1)

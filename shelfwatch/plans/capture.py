@@ -15,6 +15,7 @@ from shelfwatch.operators import extract as X
 from shelfwatch.operators.listings import build_observations_from_parsed, with_parsed_labels
 from shelfwatch.schema import HISTORY_COLUMNS, OBSERVATION_COLUMNS
 from shelfwatch.session import cut_lineage
+from shelfwatch.sources.tables import collapse_copies
 
 PAGE_ORDER = ["query_index", "page_id"]
 PAGE_CARD_ORDER = ["card_index"]
@@ -24,7 +25,7 @@ FEED_CARD_ORDER = ["card_index", "card_id"]
 
 def unique_pages(pages: DataFrame) -> DataFrame:
     """Collapse repeated deliveries of a capture (same page_id, identical row)."""
-    return pages.dropDuplicates(["page_id"])
+    return collapse_copies(pages)
 
 
 def admit_page_cards(cards: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def scrape_observations(pages: DataFrame, retailers: DataFrame) -> DataFrame:
 
 def unique_cards(feed: DataFrame) -> DataFrame:
     """Collapse repeated deliveries of a feed card (same card_id, identical row)."""
-    return feed.dropDuplicates(["card_id"])
+    return collapse_copies(feed)
 
 
 def feed_eligible(feed: DataFrame, retailers: DataFrame) -> DataFrame:

@@ -56,9 +56,15 @@ def read_history_table(spark: SparkSession, tables_dir: str, start: dt.date | No
     return read_history(spark, table_path(tables_dir, "price_history"), start, end)
 
 
-def distinct_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Collapse repeated deliveries that share a key and are copies of each other."""
-    return df.dropDuplicates(keys)
+def collapse_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Collapse repeated deliveries: rows that share their key are complete copies.
+
+    Projecting first and taking ``distinct`` groups on the projected values
+    only (a hash aggregate combined map-side), which is much cheaper than
+    deduplicating on a key and carrying ``first()`` of every other column.
+    """
+    df = df if columns is None else df.select(*columns)
+    return df.distinct()
 
 
 # Reference SQL (DuckDB dialect) over tables named after the inputs.

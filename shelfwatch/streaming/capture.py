@@ -82,7 +82,7 @@ def process_page_batch(spark: SparkSession, batch: DataFrame, retailers: DataFra
     touched = batch.select("run_id").distinct()
     if touched.limit(1).count() == 0:
         return
-    new_pages = batch.dropDuplicates(["page_id"])
+    new_pages = batch.distinct()
     stored = _read_or_none(spark, state.pages)
     if stored is not None:
         new_pages = new_pages.join(stored.select("page_id"), "page_id", "left_anti")
@@ -91,9 +91,9 @@ def process_page_batch(spark: SparkSession, batch: DataFrame, retailers: DataFra
     extracted = X.extract_with_errors(new_pages).withColumn("_epoch", F.lit(epoch))
     extracted.write.mode("append").parquet(state.cards)
     new_pages.select(*PAGE_META).write.mode("append").parquet(state.pages)
-    pages = spark.read.parquet(state.pages).dropDuplicates(["page_id"]).join(touched, "run_id", "left_semi")
+    pages = spark.read.parquet(state.pages).join(touched, "run_id", "left_semi").distinct()
     cards = (spark.read.parquet(state.cards).drop("_epoch").join(touched, "run_id", "left_semi")
-             .dropDuplicates(["page_id", "card_index", "parse_error"]))
+             .distinct())
     observations = observations_from_extracted(pages, cards, retailers)
     run_rows = observations.where(F.col("status") == "OK").select(*OBSERVATION_COLUMNS, "run_id", "query_index")
     run_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
