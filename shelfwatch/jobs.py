@@ -295,7 +295,7 @@ def export_cube_document(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def current_prices_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
-                         max_runs_per_merge: int = 2000) -> DataFrame:
+                         max_runs_per_merge: int = 5000) -> DataFrame:
     """Merge the history run by run into a current-price table (new table unless given)."""
     from shelfwatch.plans import merge as M
     from shelfwatch.session import new_work_dir

@@ -78,7 +78,7 @@ def run_load_order(history: DataFrame) -> DataFrame:
 
 
 def merge_history(spark: SparkSession, history: DataFrame, root: str,
-                  max_runs_per_merge: int = 2000) -> DataFrame:
+                  max_runs_per_merge: int = 5000) -> DataFrame:
     """Merge every run of ``history`` not yet merged into the table at ``root``, in load order."""
     table = CurrentPriceTable(spark, root)
     runs = run_load_order(ok_rows(history))
