@@ -7,11 +7,12 @@ placeholder row per failed page. Feed cards skip the markup step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import admission as A
 from shelfwatch.operators import extract as X
+from shelfwatch.operators.common import global_position
 from shelfwatch.operators.listings import build_observations_from_parsed, with_parsed_labels
 from shelfwatch.schema import HISTORY_COLUMNS, OBSERVATION_COLUMNS
 from shelfwatch.session import cut_lineage
@@ -124,10 +125,10 @@ def run_summary_of(pages: DataFrame, observations: DataFrame) -> DataFrame:
 def run_listing(detailed: DataFrame) -> DataFrame:
     """Each run's OK rows by sugar class and price per litre (missing price as 0), numbered."""
     ok = detailed.where(F.col("status") == "OK")
-    w = Window.partitionBy("run_id").orderBy(
-        F.col("sugar_class").asc_nulls_last(), F.coalesce(F.col("unit_price"), F.lit(0.0)).asc(),
-        F.col("query_index").asc(), F.col("page_id").asc(), F.col("card_index").asc())
-    return ok.withColumn("position", F.row_number().over(w)).select(
+    order = [F.col("sugar_class").asc_nulls_last(), F.coalesce(F.col("unit_price"), F.lit(0.0)).asc(),
+             F.col("query_index").asc(), F.col("page_id").asc(), F.col("card_index").asc()]
+    # Positions within a run without gathering the run into one task.
+    return global_position(ok, order, "position", within=["run_id"]).select(
         "run_id", "product_id", "retailer", "position", "sugar_class", "variant", "pack_count", "pack",
         "base_price", "unit_price", "is_flavoured", "clubcard_price_text")
 

@@ -34,3 +34,19 @@ def test_no_python_outside_markup_parsing(spark, sf0001):
         text = plan_of(getattr(jobs, name)(spark, sf0001))
         assert "Python" not in text and "ArrowEval" not in text and "MapInArrow" not in text, name
     assert "MapInArrow" in plan_of(jobs.extract_cards(spark, sf0001))
+
+
+def test_positions_within_groups_match_a_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from shelfwatch.operators.common import global_position
+    # One large group and many small ones, with ties broken by the id.
+    df = spark.range(0, 5000).select(F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id") % 37).alias("g"),
+                                     (F.col("id") * 7919 % 101).alias("v"), F.col("id"))
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = global_position(df, order, "pos", within=["g"])
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    flat = global_position(df, order, "pos")
+    assert sorted(r.pos for r in flat.collect()) == list(range(1, 5001))
