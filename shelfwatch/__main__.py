@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "report":
         df = getattr(jobs, args.name)(spark, args.tables)
         if args.out:
-            df.write.mode("overwrite").format(args.format).save(args.out)
+            df.write.mode("errorifexists").format(args.format).save(args.out)
         else:
             df.show(50, truncate=False)
     elif args.command == "refresh":
