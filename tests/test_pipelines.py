@@ -78,13 +78,13 @@ def _python_observations(pages, retailers):
         for p in sorted(run_pages, key=lambda p: (p.query_index, p.page_id)):
             if p.http_status != 200:
                 status = f"HTTP_{p.http_status}" if p.http_status is not None else f"PARSE_ERROR:{p.fetch_error or ''}"
-                rows.append((p.run_id, f"query:{p.query}", status, None, "-", "-", p.url))
+                rows.append((p.run_id, f"query:{p.query}", status, None, "-", "-", p.url, None))
                 continue
             if p.html is None or p.retailer not in rules:
                 continue
             brands, cap = rules[p.retailer]
             kept = 0
-            for sku, label, brand, promo, url in parse_cards(p.html):
+            for index, (sku, label, brand, promo, url) in enumerate(parse_cards(p.html)):
                 if sku in seen or (brands and (brand or "").lower() not in brands):
                     continue
                 m = PRICE.search(label)
@@ -96,7 +96,8 @@ def _python_observations(pages, retailers):
                     break
                 name = label.split(",")[0].strip() if "," in label else label
                 d = derive(name, float(m.group(1)))
-                rows.append((p.run_id, sku, "OK", d["unit_price"], brand or "Unknown", d["pack"], url or p.url))
+                rows.append((p.run_id, sku, "OK", d["unit_price"], brand or "Unknown", d["pack"], url or p.url,
+                             (d["sugar_class"], d["unit_price"] or 0.0, p.query_index, p.page_id, index)))
     return rows
 
 
@@ -105,5 +106,22 @@ def test_scrape_observations_matches_python_pipeline(spark, sf001):
     retailers = TB.read_retailers(spark, sf001)
     got = [(r.run_id, r.product_id, r.status, r.unit_price, r.brand, r.pack, r.source_url)
            for r in CAP.scrape_observations(pages, retailers).collect()]
-    ok, why = same_bag(got, _python_observations(pages.collect(), retailers.collect()))
+    expected = [r[:-1] for r in _python_observations(pages.collect(), retailers.collect())]
+    ok, why = same_bag(got, expected)
     assert ok, why
+
+
+def test_run_listing_positions(spark, sf001):
+    pages = TB.read_page_captures(spark, sf001)
+    retailers = TB.read_retailers(spark, sf001)
+    listing = CAP.run_listing(CAP.scrape_observations_detailed(pages, retailers))
+    got = {(r.run_id, r.product_id): r.position for r in listing.collect()}
+    by_run = {}
+    for row in _python_observations(pages.collect(), retailers.collect()):
+        if row[2] == "OK":
+            by_run.setdefault(row[0], []).append(row)
+    expected = {}
+    for run_id, rows in by_run.items():
+        for pos, row in enumerate(sorted(rows, key=lambda r: r[-1]), start=1):
+            expected[(run_id, row[1])] = pos
+    assert got == expected
