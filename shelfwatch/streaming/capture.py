@@ -15,8 +15,9 @@ all of its pages. Each micro-batch therefore:
    partitions) and in the run-summary table.
 
 Progress lives in the stream checkpoint and the stores, so a restart neither
-loses nor repeats work. The stream's own state is the page and card stores,
-which grow with the captured pages, not with any single run.
+loses nor repeats work. The page and card stores are partitioned by run, so
+a micro-batch reads only the runs it touches: its cost follows the batch, not
+everything captured so far.
 """
 
 from __future__ import annotations
@@ -44,6 +45,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _stored(spark: SparkSession, path: str, run_ids: list[int]) -> DataFrame:
+    """Rows of a run-partitioned store for the given runs only (partition pruning)."""
+    df = spark.read.parquet(path).where(F.col("run_id").isin(run_ids))
+    return df.withColumn("run_id", F.col("run_id").cast("long"))
+
+
 @dataclass
 class CaptureState:
     """Folders of the capture stream: stores, result tables and checkpoint."""
@@ -89,11 +96,13 @@ def process_page_batch(spark: SparkSession, batch: DataFrame, retailers: DataFra
     new_pages.write.mode("overwrite").parquet(f"{staged_path}-new")
     new_pages = spark.read.parquet(f"{staged_path}-new")
     extracted = X.extract_with_errors(new_pages).withColumn("_epoch", F.lit(epoch))
-    extracted.write.mode("append").parquet(state.cards)
-    new_pages.select(*PAGE_META).write.mode("append").parquet(state.pages)
-    pages = spark.read.parquet(state.pages).join(touched, "run_id", "left_semi").distinct()
-    cards = (spark.read.parquet(state.cards).drop("_epoch").join(touched, "run_id", "left_semi")
-             .distinct())
+    extracted.write.mode("append").partitionBy("run_id").parquet(state.cards)
+    new_pages.select(*PAGE_META).write.mode("append").partitionBy("run_id").parquet(state.pages)
+    # The stores are partitioned by run, so re-admission reads only the touched
+    # runs' folders; the list of touched runs is bounded by the micro-batch.
+    run_ids = [r[0] for r in touched.collect()]
+    pages = _stored(spark, state.pages, run_ids).distinct()
+    cards = _stored(spark, state.cards, run_ids).drop("_epoch").distinct()
     observations = observations_from_extracted(pages, cards, retailers)
     run_rows = observations.where(F.col("status") == "OK").select(*OBSERVATION_COLUMNS, "run_id", "query_index")
     run_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
