@@ -59,3 +59,18 @@ def test_matches_reference_sql(spark, sf001, name):
     assert ok, why
     if name in ORDERED:
         assert [tuple(norm(x) for x in r) for r in s_rows] == [tuple(norm(x) for x in r) for r in d_rows]
+
+
+@pytest.mark.parametrize("name", ["latest_prices", "price_trend", "late_loads", "sugar_tax_spread",
+                                  "parse_labels", "delisted_products"])
+def test_results_do_not_depend_on_session_settings(spark, sf001, name):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        job, sql = CASES[name]
+        ok, why = same_bag(spark_rows(job(spark, sf001))[1], duckdb_rows(sf001, sql)[1])
+        assert ok, why
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
