@@ -184,7 +184,7 @@ def admit(eligible: DataFrame, page_order: list[str], card_order: list[str],
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over tables named after the inputs.
+# SQL definitions of the results (DuckDB dialect) over tables named after the inputs.
 
 def _eligible_sql() -> str:
     from shelfwatch.operators.listings import PARSED_CARDS_CTE

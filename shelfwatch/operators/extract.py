@@ -126,7 +126,7 @@ def failure_rows(pages: DataFrame) -> DataFrame:
     return failure_observations(failed, failure_status(F.col("http_status"), F.col("fetch_error")))
 
 
-# Reference SQL (DuckDB dialect) over tables named after the inputs.
+# SQL definitions of the results (DuckDB dialect) over tables named after the inputs.
 FAILED_PAGE_ROWS_SQL = """
 SELECT page_id, run_id, scraped_at, retailer, market, currency, 'query:' || query AS product_id,
        '-' AS brand, '-' AS variant, '-' AS sugar_class, '-' AS pack, '-' AS container,

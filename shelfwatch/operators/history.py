@@ -183,7 +183,7 @@ def enrichment_audit(history: DataFrame) -> DataFrame:
     # One row per mismatching column, regrouped per row. Exploding instead of
     # filtering on the array keeps the optimizer from pushing a predicate over
     # the derived attributes below the deduplication, where it would re-run
-    # every rule once per stored copy and per reference.
+    # every rule once per stored copy and per use.
     names = df.select("run_id", "product_id", "retailer",
                       F.explode(F.filter(F.array(*flags), lambda x: x.isNotNull())).alias("_column"))
     return names.groupBy("run_id", "product_id", "retailer").agg(
@@ -258,8 +258,8 @@ def promo_depth(history: DataFrame) -> DataFrame:
                         .when(kind == "multibuy", F.try_divide(multibuy_total, multibuy_n))
                         .when(kind == "percent_off", price * (F.lit(1.0) - pct / F.lit(100.0)))
                         .when(kind == "amount_off", price - F.coalesce(euro_off, cents_off)))
-    reference = F.when(kind == "was_now", was).otherwise(price)
-    depth = F.when(reference > 0, (reference - promo_unit_price) / reference)
+    list_price = F.when(kind == "was_now", was).otherwise(price)
+    depth = F.when(list_price > 0, (list_price - promo_unit_price) / list_price)
     return df.select(
         "retailer", "product_id", "run_id", "scraped_at", "base_price",
         F.col("clubcard_price_text").alias("promo_text"), kind.alias("promo_kind"),
@@ -267,7 +267,7 @@ def promo_depth(history: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over tables named after the inputs.
+# SQL definitions of the results (DuckDB dialect) over tables named after the inputs.
 
 _PRICED_SERIES_SQL = """
 series AS (

@@ -102,7 +102,7 @@ def build_observations_from_parsed(cards: DataFrame, page_url: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over tables named after the inputs.
+# SQL definitions of the results (DuckDB dialect) over tables named after the inputs.
 
 _STRIP_SQL = "regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
 

@@ -245,7 +245,7 @@ def price_trend(history: DataFrame, sort: bool = True) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over tables named after the inputs. Tests run
+# SQL definitions of the results (DuckDB dialect) over tables named after the inputs. Tests run
 # these against the same Parquet files and compare with the Spark results.
 
 _NEWEST_FIRST_SQL = """scraped_at DESC NULLS LAST, base_price ASC NULLS LAST, title ASC NULLS LAST,

@@ -139,7 +139,7 @@ def price_ladder(latest: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over tables named after the inputs.
+# SQL definitions of the results (DuckDB dialect) over tables named after the inputs.
 
 def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes)

@@ -67,7 +67,7 @@ def collapse_copies(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.distinct()
 
 
-# Reference SQL (DuckDB dialect) over tables named after the inputs.
+# SQL definitions of the results (DuckDB dialect) over tables named after the inputs.
 HISTORY_ROWS_SQL = "SELECT * FROM price_history"
 
 PAGE_SIZES_SQL = """

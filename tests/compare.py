@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB results of reference SQL."""
+"""Helpers to compare Spark results with DuckDB results of the SQL definitions."""
 
 from __future__ import annotations
 

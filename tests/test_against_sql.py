@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB on the sf0.01 tables."""
+"""Every query with an SQL definition returns the same rows as DuckDB on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ ORDERED = {"latest_prices", "sugar_tax_spread", "retailer_spread", "price_trend"
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_definition(spark, sf001, name):
     job, sql = CASES[name]
     s_cols, s_rows = spark_rows(job(spark, sf001))
     d_cols, d_rows = duckdb_rows(sf001, sql)

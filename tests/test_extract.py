@@ -25,7 +25,7 @@ PAGE = """
 """
 
 
-def test_fixture_page():
+def test_sample_page():
     assert parse_cards(PAGE) == [
         ("101", "Cola Bottle (2 L), €4.15", "Acme", "2 for €6", "/p/101"),
         ("102", "ColaZero(500 ml), €2.00", None, "Save 50c", None),

@@ -24,7 +24,7 @@ from test_reports import history_rows
 
 @pytest.fixture()
 def batch(spark):
-    """The fixture observations plus one failure row, as a batch of new observations."""
+    """The hand-written observations plus one failure row, as a batch of new observations."""
     hist = spark.createDataFrame(history_rows(), HISTORY_SCHEMA)
     ok = hist.select(*OBSERVATION_COLUMNS, "run_id")
     fail = ok.limit(1).withColumn("status", F.lit("HTTP_403")).withColumn("product_id", F.lit("query:cola"))
