@@ -216,12 +216,16 @@ def sample_history(history: DataFrame, fraction: float = 0.01, seed: int = 42) -
     return history.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-# Promotion badge texts: "was €x now €y", "N for €y", "€x off", "Save €x", "Save Nc", "N% off".
+# Promotion badge texts: "was €x now €y", "N for €y", "Buy N Get M Free", "Member Price €y", "Half Price",
+# "N% off", "€x off", "Save €x", "Save Nc".
 _AMOUNT = r"([0-9]+(?:[.,][0-9]{1,2})?)"
 WAS_NOW_PATTERN = rf"(?iU)was[{WS}]*€[{WS}]?{_AMOUNT}.*now[{WS}]*€[{WS}]?{_AMOUNT}"
 MULTIBUY_PATTERN = rf"(?iU)([0-9]+)[{WS}]*for[{WS}]*€[{WS}]?{_AMOUNT}"
 SAVE_CENTS_PATTERN = rf"(?iU)save[{WS}]*([0-9]+)[{WS}]*c\b"
 PERCENT_PATTERN = rf"(?iU)([0-9]+(?:\.[0-9]+)?)[{WS}]*%[{WS}]*off"
+BUY_GET_PATTERN = rf"(?iU)buy[{WS}]*([0-9]+)[{WS}]*get[{WS}]*([0-9]+)[{WS}]*free"
+MEMBER_PATTERN = rf"(?iU)(?:member|club(?:card)?)[{WS}]*price[{WS}]*€[{WS}]?{_AMOUNT}"
+HALF_PRICE_PATTERN = r"(?iU)half[\s-]*price"
 EURO_OFF_PATTERN = rf"(?iU)€[{WS}]?{_AMOUNT}[{WS}]*off"
 SAVE_AMOUNT_PATTERN = rf"(?iU)save[{WS}]*€[{WS}]?{_AMOUNT}"
 
@@ -246,16 +250,23 @@ def promo_depth(history: DataFrame) -> DataFrame:
     multibuy_total = _amount(t, MULTIBUY_PATTERN, 2)
     was = _amount(t, WAS_NOW_PATTERN, 1)
     now = _amount(t, WAS_NOW_PATTERN, 2)
-    pct = _amount(t, PERCENT_PATTERN, 1)
+    pct = F.coalesce(_amount(t, PERCENT_PATTERN, 1), F.when(t.rlike(HALF_PRICE_PATTERN), F.lit(50.0)))
+    paid = _amount(t, BUY_GET_PATTERN, 1)
+    free = _amount(t, BUY_GET_PATTERN, 2)
+    member = _amount(t, MEMBER_PATTERN, 1)
     euro_off = F.coalesce(_amount(t, EURO_OFF_PATTERN, 1), _amount(t, SAVE_AMOUNT_PATTERN, 1))
     cents_off = _amount(t, SAVE_CENTS_PATTERN, 1) / F.lit(100.0)
     kind = (F.when(was.isNotNull() & now.isNotNull(), F.lit("was_now"))
             .when(multibuy_n.isNotNull() & multibuy_total.isNotNull(), F.lit("multibuy"))
+            .when(paid.isNotNull() & free.isNotNull(), F.lit("buy_get_free"))
+            .when(member.isNotNull(), F.lit("member_price"))
             .when(pct.isNotNull(), F.lit("percent_off"))
             .when(euro_off.isNotNull(), F.lit("amount_off"))
             .when(cents_off.isNotNull(), F.lit("amount_off")))
     promo_unit_price = (F.when(kind == "was_now", now)
                         .when(kind == "multibuy", F.try_divide(multibuy_total, multibuy_n))
+                        .when(kind == "buy_get_free", F.try_divide(price * paid, paid + free))
+                        .when(kind == "member_price", member)
                         .when(kind == "percent_off", price * (F.lit(1.0) - pct / F.lit(100.0)))
                         .when(kind == "amount_off", price - F.coalesce(euro_off, cents_off)))
     list_price = F.when(kind == "was_now", was).otherwise(price)

@@ -103,3 +103,20 @@ def test_half_cent_rounds_away_from_zero(spark):
     df = spark.createDataFrame(history_rows(rows), HISTORY_SCHEMA)
     r = P.sugar_tax_spread(df).first()
     assert (r.full_per_litre, r.zero_per_litre, r.spread_per_litre, r.spread_pct) == (1.01, 1.0, 0.01, 0.5)
+
+
+def test_promotion_depth_forms(spark):
+    # Badge texts made up for the test, each on a product priced 2.00.
+    texts = ["Was €2.50 Now €2.00", "2 for €3.00", "Buy 1 Get 1 Free", "Member Price €1.50", "Half Price",
+             "25% off", "Save €0.50", "Save 40c", "Gift inside"]
+    rows = [(f"X{i}", 1, "Original", "full", "1 L", "PET", 2.00, 1.0, 2.00, False, t) for i, t in enumerate(texts)]
+    from shelfwatch.operators import history as H
+    df = spark.createDataFrame(history_rows(rows), HISTORY_SCHEMA)
+    got = {r.promo_text: (r.promo_kind, None if r.depth is None else round(r.depth, 4))
+           for r in H.promo_depth(df).collect()}
+    assert got == {
+        "Was €2.50 Now €2.00": ("was_now", 0.2), "2 for €3.00": ("multibuy", 0.25),
+        "Buy 1 Get 1 Free": ("buy_get_free", 0.5), "Member Price €1.50": ("member_price", 0.25),
+        "Half Price": ("percent_off", 0.5), "25% off": ("percent_off", 0.25), "Save €0.50": ("amount_off", 0.25),
+        "Save 40c": ("amount_off", 0.2), "Gift inside": (None, None),
+    }
