@@ -48,16 +48,3 @@ def total_litres(unit: Column, count: Column) -> Column:
 def unit_price(price: Column, litres: Column) -> Column:
     """Price per litre to 2 places; NULL when price or volume is NULL or 0."""
     return round_binary_half_even(F.try_divide(F.nullif(price, F.lit(0.0)), F.nullif(litres, F.lit(0.0))), 2)
-
-
-def quantity_columns(name: Column, price: Column) -> dict[str, Column]:
-    """``pack_count``, ``unit_litres``, ``total_litres`` and ``unit_price`` for a name and price.
-
-    The returned expressions nest the earlier ones; callers that materialise
-    them step by step should use the single functions instead.
-    """
-    count = pack_count(name)
-    unit = unit_litres(name)
-    total = total_litres(unit, count)
-    return {"pack_count": count, "unit_litres": unit, "total_litres": total,
-            "unit_price": unit_price(price, total)}

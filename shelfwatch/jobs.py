@@ -34,21 +34,21 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.read_history_table(spark, tables_dir)
 
 
-def _cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return CAP.unique_cards(TB.read_feed_cards(spark, tables_dir))
+def _cards(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Feed cards with only the given columns, which name the card, each card once."""
+    return CAP.unique_cards(TB.read_feed_cards(spark, tables_dir).select(*(columns or "*")))
 
 
-def _parsed_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.with_parsed_labels(_cards(spark, tables_dir))
+def _parsed_cards(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return L.with_parsed_labels(_cards(spark, tables_dir, "card_id", "label", *columns))
 
 
 # -- sources ------------------------------------------------------------------
 
 def scan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured pages, one row per capture, with the markup size instead of the markup."""
-    pages = CAP.unique_pages(TB.read_page_captures(spark, tables_dir))
-    return pages.select(*[c for c in pages.columns if c != "html"],
-                        F.char_length("html").cast("int").alias("html_chars"))
+    pages = TB.read_page_captures(spark, tables_dir)
+    return CAP.unique_pages(pages.withColumn("html_chars", F.char_length("html").cast("int")))
 
 
 def scan_history(spark: SparkSession, tables_dir: str, start: dt.date | None = None,
@@ -67,12 +67,13 @@ def parse_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_priced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.filter_priced(_parsed_cards(spark, tables_dir)).select("card_id", "retailer", "run_id", "sku",
-                                                                    "base_price")
+    return A.filter_priced(_parsed_cards(spark, tables_dir, "retailer", "run_id", "sku")).select(
+        "card_id", "retailer", "run_id", "sku", "base_price")
 
 
 def filter_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = A.filter_brands(_cards(spark, tables_dir), TB.read_retailers(spark, tables_dir))
+    cards = _cards(spark, tables_dir, "card_id", "retailer", "run_id", "sku", "brand")
+    kept = A.filter_brands(cards, TB.read_retailers(spark, tables_dir))
     return kept.select("card_id", "retailer", "run_id", "sku", "brand")
 
 
@@ -114,7 +115,7 @@ def unit_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.enrich_listings(_cards(spark, tables_dir))
+    return L.enrich_listings(_cards(spark, tables_dir, "card_id", "label"))
 
 
 def build_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +137,7 @@ def feed_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- page jobs --------------------------------------------------------------------
 
 def extract_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.extract_cards(CAP.unique_pages(TB.read_page_captures(spark, tables_dir)))
+    return X.extract_cards(TB.read_page_captures(spark, tables_dir))
 
 
 def failure_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +252,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_history(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return H.sample_history(_history(spark, tables_dir), fraction, seed)
+    return TB.sample_history(spark, TB.table_path(tables_dir, "price_history"), fraction, seed)
 
 
 # -- dashboard figures -----------------------------------------------------------
@@ -293,8 +294,6 @@ def export_cube_document(spark: SparkSession, tables_dir: str, out_dir: str | No
                                    out_dir or new_work_dir(spark, "cube-document"))
 
 
-def current_prices_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
-                         max_runs_per_merge: int = 5000) -> DataFrame:
-    """Merge the history run by run into a current-price table (new table unless given)."""
-    return M.merge_history(spark, _history(spark, tables_dir),
-                           table_dir or new_work_dir(spark, "current-prices"), max_runs_per_merge)
+def current_prices_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge newly loaded history rows into a current-price table (new table unless given)."""
+    return M.merge_history(spark, _history(spark, tables_dir), table_dir or new_work_dir(spark, "current-prices"))

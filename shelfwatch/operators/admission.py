@@ -15,11 +15,7 @@ equal page by page). Only runs where the cap binds on some page are swept page
 by page: step ``p`` ranks the not-yet-seen SKUs of every such run's ``p``-th
 page and adds the marked ones to the seen-set. The number of steps is the
 largest number of pages in one run (its search terms), not the data size;
-each step touches only its own pages and is written out, and no run is ever
-gathered into one task. A binding run whose eligible cards are counted and
-found below ``FOLD_MAX_CARDS`` is instead folded in one row: its ordered
-pages go through one ``aggregate`` (fresh SKUs by ``array_except``, the cap by
-``slice``, the seen-set by ``array_union``), saving the per-step jobs.
+each step touches only its own pages and is written out.
 """
 
 from __future__ import annotations
@@ -28,15 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import strip
-from shelfwatch.operators.common import broadcast_if_bounded
 from shelfwatch.session import cut_lineage, new_work_dir
 
 RUN_KEYS = ["retailer", "run_id"]
 
-# Largest run (in eligible cards) folded in a single row; larger runs are swept
-# page by page across the cluster.
-FOLD_MAX_CARDS = 100_000
-
 
 def brand_allowed(brand: Column, brand_filter: Column) -> Column:
     """Case-insensitive exact allow-list test; an empty list allows every brand.
@@ -52,7 +43,7 @@ def brand_allowed(brand: Column, brand_filter: Column) -> Column:
 def with_retailer_rules(cards: DataFrame, retailers: DataFrame) -> DataFrame:
     """Attach each card's retailer brand list and cap; cards of unknown retailers are dropped."""
     rules = retailers.select("retailer", "brand_filter", "max_skus_per_run")
-    return cards.join(broadcast_if_bounded(rules), "retailer")
+    return cards.join(rules, "retailer")
 
 
 def filter_brands(cards: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -95,8 +86,6 @@ def _capped_admission(eligible: DataFrame, page_order: list[str], card_order: li
         F.min(F.struct(*card_order, *page_order, cap, *payload)).alias("_c"))
     firsts = firsts.select(*RUN_KEYS, "_page_no", "sku",
                            *[F.col(f"_c.{c}").alias(c) for c in card_order + page_order + [cap] + payload])
-    if eligible.limit(1).count() == 0:
-        return firsts.drop("_page_no").limit(0)
     # Written once, partitioned by sweep position, so every step reads only its own pages.
     staged = new_work_dir(spark, "admission")
     firsts.write.partitionBy("_page_no").parquet(staged)
@@ -124,48 +113,6 @@ def _capped_admission(eligible: DataFrame, page_order: list[str], card_order: li
     return out
 
 
-def _folded_admission(eligible: DataFrame, page_order: list[str], card_order: list[str], cap: str) -> DataFrame:
-    """Admitted (run, page, sku) of small binding runs, one fold per run."""
-    firsts = eligible.groupBy(*RUN_KEYS, *page_order, "sku").agg(F.min(F.struct(*card_order)).alias("_o"))
-    pages = firsts.groupBy(*RUN_KEYS, *page_order).agg(
-        F.array_sort(F.collect_list(F.struct("_o", "sku"))).alias("_cards"))
-    pages = pages.select(*RUN_KEYS, F.struct(*page_order, F.transform("_cards", lambda c: c["sku"]).alias("skus"))
-                         .alias("_page"))
-    caps = eligible.groupBy(*RUN_KEYS).agg(F.max(cap).alias("_cap"))
-    runs = pages.groupBy(*RUN_KEYS).agg(F.array_sort(F.collect_list("_page")).alias("_pages")) \
-                .join(caps, RUN_KEYS)
-    page_types = {f.name: f.dataType.simpleString() for f in eligible.schema.fields if f.name in page_order}
-    admitted_type = "array<struct<" + ",".join(f"{c}:{page_types[c]}" for c in page_order) + ",sku:string>>"
-    limit = F.greatest(F.col("_cap"), F.lit(0))
-
-    def step(acc, page):
-        fresh = F.array_except(page["skus"], acc["seen"])
-        kept = F.transform(F.slice(fresh, 1, limit),
-                           lambda s: F.struct(*[page[c].alias(c) for c in page_order], s.alias("sku")))
-        return F.struct(F.array_union(acc["seen"], F.slice(fresh, 1, limit + 1)).alias("seen"),
-                        F.concat(acc["admitted"], kept).alias("admitted"))
-
-    init = F.struct(F.array().cast("array<string>").alias("seen"), F.array().cast(admitted_type).alias("admitted"))
-    folded = runs.select(*RUN_KEYS, F.explode(F.aggregate("_pages", init, step)["admitted"]).alias("_a"))
-    return folded.select(*RUN_KEYS, *[F.col(f"_a.{c}").alias(c) for c in page_order], F.col("_a.sku").alias("sku"))
-
-
-def _binding_admission(eligible: DataFrame, page_order: list[str], card_order: list[str],
-                       payload: list[str], cap: str) -> DataFrame:
-    """Admission of runs where the cap binds: small runs folded, large runs swept."""
-    sizes = eligible.groupBy(*RUN_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    large = cut_lineage(sizes.where(F.col("_n") > FOLD_MAX_CARDS).select(*RUN_KEYS))
-    small = eligible.join(large, RUN_KEYS, "left_anti")
-    picked = _folded_admission(small, page_order, card_order, cap)
-    cards = small.join(picked, RUN_KEYS + page_order + ["sku"], "left_semi")
-    folded = first_seen(cards, page_order + card_order, [cap] + payload)
-    if large.limit(1).count() == 0:
-        return folded
-    swept = _capped_admission(eligible.join(large, RUN_KEYS, "left_semi"), page_order, card_order, payload, cap)
-    cols = RUN_KEYS + ["sku"] + page_order + card_order + [cap] + payload
-    return folded.select(*cols).unionByName(swept.select(*cols))
-
-
 def admit(eligible: DataFrame, page_order: list[str], card_order: list[str],
           payload: list[str], cap: str = "max_skus_per_run") -> DataFrame:
     """Admitted cards of every run: one row per (retailer, run_id, sku).
@@ -173,14 +120,17 @@ def admit(eligible: DataFrame, page_order: list[str], card_order: list[str],
     ``eligible`` holds the cards that passed the brand and price tests, with
     the cap column. ``page_order`` orders the pages of a run and
     ``card_order`` the cards of a page; ``payload`` columns are carried
-    through. Runs without a cap take the single-aggregation path.
+    through. The eligible cards are written once, since several steps read them.
     """
-    uncapped = eligible.where(F.col(cap).isNull())
-    capped = eligible.where(F.col(cap).isNotNull())
-    free = first_seen(uncapped, page_order + card_order, [cap] + payload)
-    limited = _capped_admission(capped, page_order, card_order, payload, cap)
-    cols = RUN_KEYS + ["sku"] + page_order + card_order + [cap] + payload
-    return free.select(*cols).unionByName(limited.select(*cols))
+    order, carried = page_order + card_order, [cap] + payload
+    eligible = cut_lineage(eligible.select(*RUN_KEYS, "sku", *order, *carried), "eligible")
+    firsts = first_seen(eligible, order, carried)
+    new_on_page = firsts.groupBy(*RUN_KEYS, *page_order).agg(F.count("*").alias("_new"), F.max(cap).alias("_cap"))
+    binding = cut_lineage(new_on_page.where("_new > _cap").select(*RUN_KEYS).distinct(), "capped-runs")
+    if binding.isEmpty():
+        return firsts
+    swept = _capped_admission(eligible.join(binding, RUN_KEYS, "left_semi"), page_order, card_order, payload, cap)
+    return firsts.join(binding, RUN_KEYS, "left_anti").unionByName(swept.select(*firsts.columns))
 
 
 # ---------------------------------------------------------------------------

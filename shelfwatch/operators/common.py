@@ -5,16 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension table is broadcast only when it is proven to be at most this many
-# rows; larger ones are joined by a shuffle.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking its row count, else leave it to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
                     within: list[str] | None = None) -> DataFrame:

@@ -70,20 +70,14 @@ def successful_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python step at least one partition per core.
+def extract_with_errors(pages: DataFrame) -> DataFrame:
+    """Cards of every successful page, plus one row with ``parse_error`` for a page that failed to parse.
 
-    Large inputs already have many splits and pass unchanged; a small input
-    stored in few row groups is spread round-robin so parsing uses every core.
+    Pages are parsed where they are read, so markup is never shuffled. Copies of a
+    page give equal rows, and these are dropped afterwards.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def extract_with_errors(pages: DataFrame) -> DataFrame:
-    """Cards of every successful page, plus one row with ``parse_error`` for a page that failed to parse."""
-    src = spread_for_python(successful_pages(pages).select(*PAGE_PASS_THROUGH, "html"))
-    return src.mapInArrow(_cards_of_batches, EXTRACTED_SCHEMA)
+    src = successful_pages(pages).select(*PAGE_PASS_THROUGH, "html")
+    return src.mapInArrow(_cards_of_batches, EXTRACTED_SCHEMA).distinct()
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:

@@ -211,11 +211,6 @@ def approx_price_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFr
                       F.col("_q")[2].alias("p90"))
 
 
-def sample_history(history: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample: each stored row kept independently with ``fraction``."""
-    return history.sample(withReplacement=False, fraction=fraction, seed=seed)
-
-
 # Promotion badge texts: "was €x now €y", "N for €y", "Buy N Get M Free", "Member Price €y", "Half Price",
 # "N% off", "€x off", "Save €x", "Save Nc".
 _AMOUNT = r"([0-9]+(?:[.,][0-9]{1,2})?)"
@@ -240,8 +235,10 @@ def promo_depth(history: DataFrame) -> DataFrame:
 
     The badge text is read as one of the common forms; the promotional price
     per unit is compared with the shelf price of the same row. ``depth`` is
-    the fraction saved (0.25 = 25% off); NULL when the text has no known form
-    or the shelf price is missing or zero.
+    the fraction saved (0.25 = 25% off), from 0 to 1. It is NULL, with the
+    cause in ``no_depth_reason``, when the text has no known form, the shelf
+    price is missing or zero, or the offer does not fit the shelf price, as when
+    a multibuy costs more for each unit.
     """
     df = one_per_run(ok_rows(history).where(non_empty(F.col("clubcard_price_text"))), SERIES_COLUMNS)
     t = F.col("clubcard_price_text")
@@ -270,11 +267,14 @@ def promo_depth(history: DataFrame) -> DataFrame:
                         .when(kind == "percent_off", price * (F.lit(1.0) - pct / F.lit(100.0)))
                         .when(kind == "amount_off", price - F.coalesce(euro_off, cents_off)))
     list_price = F.when(kind == "was_now", was).otherwise(price)
-    depth = F.when(list_price > 0, (list_price - promo_unit_price) / list_price)
+    saved = F.when(list_price > 0, (list_price - promo_unit_price) / list_price)
+    reason = (F.when(kind.isNull(), "unknown form").when(saved.isNull(), "no shelf price")
+              .when(~saved.between(0, 1), "offer does not fit shelf price"))
     return df.select(
         "retailer", "product_id", "run_id", "scraped_at", "base_price",
         F.col("clubcard_price_text").alias("promo_text"), kind.alias("promo_kind"),
-        F.round(promo_unit_price, 2).alias("promo_unit_price"), depth.alias("depth"))
+        F.round(promo_unit_price, 2).alias("promo_unit_price"), F.when(reason.isNull(), saved).alias("depth"),
+        reason.alias("no_depth_reason"))
 
 
 # ---------------------------------------------------------------------------

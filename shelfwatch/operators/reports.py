@@ -7,7 +7,7 @@ window over formats, or a distributed total-order position.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import non_empty
@@ -102,23 +102,19 @@ def trend_series(trend: DataFrame, min_days: int = 2) -> DataFrame:
 def spread_ranking(spread: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Formats by descending spread with a label, a positive flag and a relative bar size.
 
-    The spread has one row per format, a small table, so its rank is a plain
-    window over it.
+    Formats grow with the pack texts, so ranks are positions in a distributed order.
     """
     pct0 = F.coalesce(F.col("spread_pct"), F.lit(0.0))
-    w_all = Window.partitionBy()
-    df = spread.withColumn("_abs_max", F.max(F.abs(pct0)).over(w_all.rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)))
-    order = [pct0.desc(), F.col("pack_count").asc_nulls_last(), F.col("pack").asc_nulls_last(),
-             F.col("container").asc_nulls_last()]
-    df = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return df.select(
+    ranked = global_position(spread, [pct0.desc(), F.col("pack_count").asc_nulls_last(), F.col("pack").asc_nulls_last(),
+                                      F.col("container").asc_nulls_last()], "rank")
+    largest = ranked.agg(F.max(F.abs(pct0))).first()[0] or 0.0
+    return ranked.select(
         "pack", "container", "pack_count", "full_per_litre", "zero_per_litre", "spread_per_litre",
         "spread_pct",
         format_label(F.col("pack_count"), F.col("pack"), F.col("container")).alias("label"),
         F.coalesce(F.col("spread_pct") > threshold, F.lit(False)).alias("positive"),
-        (F.abs(pct0) / F.greatest(F.col("_abs_max"), F.lit(1.0))).alias("relative_size"),
-        F.col("rank").cast("int").alias("rank"),
+        (F.abs(pct0) / F.lit(max(largest, 1.0))).alias("relative_size"),
+        "rank",
     )
 
 

@@ -25,8 +25,8 @@ FEED_CARD_ORDER = ["card_index", "card_id"]
 
 
 def unique_pages(pages: DataFrame) -> DataFrame:
-    """Collapse repeated deliveries of a capture (same page_id, identical row)."""
-    return collapse_copies(pages)
+    """Collapse repeated deliveries of a capture (same page_id, identical row), without its markup."""
+    return collapse_copies(pages.drop("html"))
 
 
 def admit_page_cards(cards: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ ADMITTED_CARD_COLUMNS = ["page_id", "retailer", "run_id", "query_index", "scrape
 
 def admit_cards(pages: DataFrame, retailers: DataFrame) -> DataFrame:
     """Cards extracted from successful pages and admitted by the run's rules."""
-    cards = X.extract_cards(unique_pages(pages))
+    cards = cut_lineage(X.extract_cards(pages), "cards")
     return admit_page_cards(cards, retailers).select(*ADMITTED_CARD_COLUMNS)
 
 
@@ -53,9 +53,8 @@ def scrape_observations_detailed(pages: DataFrame, retailers: DataFrame) -> Data
     Columns: the 22 observation columns, ``run_id``, ``query_index``,
     ``page_id`` and ``card_index`` (NULL on failure rows).
     """
-    pages = unique_pages(pages)
     extracted = cut_lineage(X.extract_with_errors(pages))
-    return observations_from_extracted(pages, extracted, retailers)
+    return observations_from_extracted(unique_pages(pages), extracted, retailers)
 
 
 def observations_from_extracted(pages: DataFrame, extracted: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -85,9 +84,12 @@ def feed_eligible(feed: DataFrame, retailers: DataFrame) -> DataFrame:
     return A.eligible_cards(with_parsed_labels(unique_cards(feed)), retailers)
 
 
+FEED_ADMISSION_COLUMNS = ["card_id", "retailer", "run_id", "query_index", "card_index", "sku", "label", "brand"]
+
+
 def feed_first_seen(feed: DataFrame, retailers: DataFrame) -> DataFrame:
     """First eligible card per SKU and run, with no cap."""
-    return A.first_seen(feed_eligible(feed, retailers), FEED_PAGE_ORDER + FEED_CARD_ORDER, ["base_price"]) \
+    return A.first_seen(feed_eligible(feed.select(*FEED_ADMISSION_COLUMNS), retailers), FEED_PAGE_ORDER + FEED_CARD_ORDER, ["base_price"]) \
         .select("retailer", "run_id", "sku", "card_id", "query_index", "card_index", "base_price")
 
 
@@ -100,8 +102,8 @@ def feed_admitted(feed: DataFrame, retailers: DataFrame) -> DataFrame:
 
 def cap_per_page(feed: DataFrame, retailers: DataFrame) -> DataFrame:
     """Feed cards admitted with the per-page cap on new SKUs."""
-    return feed_admitted(feed, retailers).select("retailer", "run_id", "sku", "query_index", "card_index",
-                                                 "card_id")
+    admitted = feed_admitted(feed.select(*FEED_ADMISSION_COLUMNS), retailers)
+    return admitted.select("retailer", "run_id", "sku", "query_index", "card_index", "card_id")
 
 
 def feed_observations(feed: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def feed_observations(feed: DataFrame, retailers: DataFrame) -> DataFrame:
 
 def run_summary_of(pages: DataFrame, observations: DataFrame) -> DataFrame:
     """OK and total rows per run of the pages; a run may be published when it has an OK row."""
-    runs = unique_pages(pages).groupBy("run_id").agg(F.min("retailer").alias("retailer"))
+    runs = pages.groupBy("run_id").agg(F.min("retailer").alias("retailer"))
     counts = observations.groupBy("run_id").agg(
         F.count_if(F.col("status") == "OK").alias("ok_rows"), F.count(F.lit(1)).alias("total_rows"))
     df = runs.join(counts, "run_id", "left")

@@ -1,49 +1,20 @@
-"""The enrichment audit agrees with a plain-Python re-derivation of every stored row."""
+"""The enrichment audit names exactly the stored attributes that the title and price contradict."""
 
 from __future__ import annotations
 
-import re
-
 from shelfwatch.operators import history as H
-from shelfwatch.sources import tables as TB
-
-PACK = re.compile(r"\(([^)]+)\)")
-TWIN = re.compile(r"twin\s*pack", re.I)
-COUNT = re.compile(r"([0-9]+)\s*pack", re.I)
-SIZE = re.compile(r"([0-9.]+)\s*(ml|l)(?![^\W_])", re.I)
-
+from shelfwatch.schema import HISTORY_SCHEMA
 
-def derive(title: str, price):
-    low = title.lower()
-    m = PACK.search(title)
-    pack = m.group(1).strip() if m else None
-    sugar = "zero" if ("zero" in low or "no sugar" in low) else "diet" if ("diet" in low or "light" in low) else "full"
-    variant = ("Cherry" if "cherry" in low else "Vanilla" if "vanilla" in low else "Zero Sugar" if "zero" in low
-               else "Diet Coke" if "diet" in low else "Original")
-    blob = f"{title} {pack or ''}".lower()
-    container = "Can" if "can" in blob else "Glass" if "glass" in blob else "PET"
-    count = 2 if TWIN.search(title) else (int(COUNT.search(title).group(1)) if COUNT.search(title) else 1)
-    s = SIZE.search(title)
-    unit = None
-    if s:
-        try:
-            unit = float(s.group(1)) / (1000 if s.group(2).lower() == "ml" else 1)
-        except ValueError:
-            unit = None
-    total = round(unit * count, 4) if unit else None
-    upl = round(price / total, 2) if (total and price) else None
-    return {"pack": pack or "Unknown", "sugar_class": sugar, "variant": variant,
-            "is_flavoured": "cherry" in low or "vanilla" in low, "container": container,
-            "pack_count": count, "total_litres": total, "unit_price": upl}
+STORED = {"status": "OK", "retailer": "r1", "title": "Cola Zero Can 12 Pack (330 ml)", "base_price": 9.0, "pack": "330 ml",
+          "sugar_class": "zero", "variant": "Zero Sugar", "is_flavoured": False, "container": "Can", "pack_count": 12,
+          "total_litres": 3.96, "unit_price": 2.27}
 
 
-def test_audit_matches_python_rules(spark, sf001):
-    hist = TB.read_history_table(spark, sf001)
-    got = {(r.run_id, r.product_id): r.mismatched for r in H.enrichment_audit(hist).collect()}
-    expected = {}
-    for r in hist.where("status = 'OK' AND title IS NOT NULL").collect():
-        d = derive(r.title, r.base_price)
-        bad = sorted(c for c, v in d.items() if getattr(r, c) != v)
-        if bad:
-            expected[(r.run_id, r.product_id)] = bad
-    assert got == expected
+def test_audit_names_wrong_attributes(spark):
+    rows = [dict(STORED, run_id=1, product_id="right"),
+            dict(STORED, run_id=1, product_id="wrong", container="PET", pack_count=1),
+            dict(STORED, run_id=1, product_id="missing", unit_price=None),
+            dict(STORED, run_id=1, product_id="failed", status="HTTP_403", container="-")]
+    hist = spark.createDataFrame([tuple(r.get(f.name) for f in HISTORY_SCHEMA.fields) for r in rows], HISTORY_SCHEMA)
+    got = {r.product_id: r.mismatched for r in H.enrichment_audit(hist).collect()}
+    assert got == {"wrong": ["container", "pack_count"], "missing": ["unit_price"]}

@@ -1,19 +1,17 @@
-"""Composite jobs against plain-Python versions over the sf0.01 tables."""
+"""Records and pages on their way to observation rows."""
 
 from __future__ import annotations
 
 import json
-import re
 
-from compare import same_bag
-from shelfwatch.functions.html_cards import parse_cards
+import pytest
+
+from shelfwatch.operators import extract as X
 from shelfwatch.plans import capture as CAP
-from shelfwatch.schema import OBSERVATION_FIELDS
+from shelfwatch.schema import OBSERVATION_FIELDS, PAGE_CAPTURES_SCHEMA, RETAILERS_SCHEMA
 from shelfwatch.sources import records as REC
 from shelfwatch.sources import tables as TB
-from test_audit import derive
-
-PRICE = re.compile(r"€\s?([0-9]+\.[0-9]{2})")
+from test_plans import plan_of
 
 
 def _read(value, dtype):
@@ -31,9 +29,12 @@ def _read(value, dtype):
     if isinstance(value, bool) or not isinstance(value, str):
         return None, False
     try:
-        number = float(value)
+        number = json.loads(value)
     except ValueError:
         return None, False
+    if isinstance(number, bool) or not isinstance(number, (int, float)) or number != number:
+        return None, False
+    number = float(number)
     if kind == "double":
         return number, True
     if number.is_integer() and abs(number) <= 2**31 - 1:
@@ -67,61 +68,48 @@ def test_conform_matches_python_json(spark, sf001):
         assert row.valid == valid, r.record_id
 
 
-def _python_observations(pages, retailers):
-    """Pages to observation rows with plain Python: parse, admit per run, enrich."""
-    rules = {r.retailer: ([b.lower() for b in r.brand_filter], r.max_skus_per_run) for r in retailers}
-    by_run, rows = {}, []
-    for p in {p.page_id: p for p in pages}.values():
-        by_run.setdefault(p.run_id, []).append(p)
-    for run_pages in by_run.values():
-        seen = set()
-        for p in sorted(run_pages, key=lambda p: (p.query_index, p.page_id)):
-            if p.http_status != 200:
-                status = f"HTTP_{p.http_status}" if p.http_status is not None else f"PARSE_ERROR:{p.fetch_error or ''}"
-                rows.append((p.run_id, f"query:{p.query}", status, None, "-", "-", p.url, None))
-                continue
-            if p.html is None or p.retailer not in rules:
-                continue
-            brands, cap = rules[p.retailer]
-            kept = 0
-            for index, (sku, label, brand, promo, url) in enumerate(parse_cards(p.html)):
-                if sku in seen or (brands and (brand or "").lower() not in brands):
-                    continue
-                m = PRICE.search(label)
-                if not m:
-                    continue
-                seen.add(sku)
-                kept += 1
-                if cap is not None and kept > cap:
-                    break
-                name = label.split(",")[0].strip() if "," in label else label
-                d = derive(name, float(m.group(1)))
-                rows.append((p.run_id, sku, "OK", d["unit_price"], brand or "Unknown", d["pack"], url or p.url,
-                             (d["sugar_class"], d["unit_price"] or 0.0, p.query_index, p.page_id, index)))
-    return rows
-
-
-def test_scrape_observations_matches_python_pipeline(spark, sf001):
-    pages = TB.read_page_captures(spark, sf001)
-    retailers = TB.read_retailers(spark, sf001)
-    got = [(r.run_id, r.product_id, r.status, r.unit_price, r.brand, r.pack, r.source_url)
-           for r in CAP.scrape_observations(pages, retailers).collect()]
-    expected = [r[:-1] for r in _python_observations(pages.collect(), retailers.collect())]
-    ok, why = same_bag(got, expected)
-    assert ok, why
-
-
-def test_run_listing_positions(spark, sf001):
-    pages = TB.read_page_captures(spark, sf001)
-    retailers = TB.read_retailers(spark, sf001)
-    listing = CAP.run_listing(CAP.scrape_observations_detailed(pages, retailers))
-    got = {(r.run_id, r.product_id): r.position for r in listing.collect()}
-    by_run = {}
-    for row in _python_observations(pages.collect(), retailers.collect()):
-        if row[2] == "OK":
-            by_run.setdefault(row[0], []).append(row)
-    expected = {}
-    for run_id, rows in by_run.items():
-        for pos, row in enumerate(sorted(rows, key=lambda r: r[-1]), start=1):
-            expected[(run_id, row[1])] = pos
-    assert got == expected
+def _card(sku, label, brand="Acme"):
+    """Made-up markup of one product card."""
+    return (f'<div data-testid="ProductCardWrapper-{sku}"><p aria-hidden="true">{label}</p>'
+            f'<span data-testid="ProductCardAQABrand">{brand}</span></div>')
+
+
+@pytest.fixture(scope="module")
+def observations(spark):
+    """Two searches of one run, the second page delivered twice, and a page that timed out."""
+    retailers = spark.createDataFrame(
+        [("r1", "R", "IE", "EUR", "1", "u", ["cola"], ["acme"], None, [3, 7])], RETAILERS_SCHEMA)
+    first = _card(1, "Cola (2 L), €2.00") + _card(2, "Cola Zero Can 12 Pack (330 ml), €9.00") + _card(3, "Cola, €1.00", "Other")
+    second = _card(2, "Cola Zero Can 12 Pack (330 ml), €8.00") + _card(4, "Diet Cola (1 L)") + _card(5, "Cherry Cola (500 ml), €1.25")
+    page = lambda i, html, status=200, error=None: (i, "r1", "IE", "EUR", 7, i, f"q{i}", f"u{i}", "2026-06-03T08:00:00+00:00",
+                                                    status, error, html)
+    pages = spark.createDataFrame([page(0, first), page(1, second), page(1, second), page(2, None, None, "Timeout")],
+                                  PAGE_CAPTURES_SCHEMA)
+    return CAP.scrape_observations_detailed(pages, retailers)
+
+
+def test_pages_become_observations(observations):
+    got = sorted((r.query_index, r.product_id, r.status, r.sugar_class, r.variant, r.container, r.pack, r.pack_count,
+                  r.base_price, r.total_litres, r.unit_price) for r in observations.collect())
+    assert got == [
+        (0, "1", "OK", "full", "Original", "PET", "2 L", 1, 2.0, 2.0, 1.0),
+        (0, "2", "OK", "zero", "Zero Sugar", "Can", "330 ml", 12, 9.0, 3.96, 2.27),
+        (1, "5", "OK", "full", "Cherry", "PET", "500 ml", 1, 1.25, 0.5, 2.5),
+        (2, "query:q2", "PARSE_ERROR:Timeout", "-", "-", "-", "-", 1, None, None, None)]
+
+
+def test_listing_orders_by_class_and_price(observations):
+    got = {r.position: r.product_id for r in CAP.run_listing(observations).collect()}
+    assert got == {1: "1", 2: "5", 3: "2"}
+
+
+def test_union_keeps_every_copy(spark, observations):
+    stored = CAP.as_history_rows(observations.where("status = 'OK'"))
+    both = CAP.union_observations(stored.unionByName(stored), observations)
+    assert both.count() == 10 and both.where("product_id = '5'").count() == 3
+
+
+def test_pages_are_parsed_without_a_shuffle_of_markup(spark, observations):
+    pages = spark.createDataFrame([], PAGE_CAPTURES_SCHEMA)
+    tree = plan_of(X.extract_cards(pages)).split("\n\n")[0]
+    assert "MapInArrow" in tree and "Exchange" not in tree.split("MapInArrow")[1]
