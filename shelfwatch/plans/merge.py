@@ -1,66 +1,63 @@
-"""A current-price table kept by merging runs as they are loaded.
-
-The table holds one row per (retailer, product_id). Runs are merged in load
-order (first ``ingested_at``, then ``run_id``); a row replaces the held one
-only when it is newer by the latest-price rule, so a late run never
-overwrites newer prices and the table always equals the latest prices of
-everything merged so far. Runs are merged in groups of bounded size: each
-merge unions the group's newest rows with the table and keeps the newest per
-key, writes the result as a new version, then records the last merged run.
-A restart resumes after that run.
+"""A current-price table kept up to date as history rows are loaded.
+
+The table holds one row per (retailer, product_id). A row replaces the held one
+only when it is newer by the latest-price rule, so merging late, again or in any
+order gives the latest prices of everything merged so far. Products are dealt
+into buckets; a merge writes a new version of those buckets that its rows touch,
+then a progress record that names the version of each bucket. A stop in between
+leaves the table as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.common import global_position
 from shelfwatch.operators.prices import LATEST_COLUMNS, newest_per, ok_rows
+from shelfwatch.session import cut_lineage
+from shelfwatch.sources.tables import read_if_stored
 
-PROGRESS_SCHEMA = "version int, last_loaded_at timestamp, last_run_id bigint"
+PROGRESS_SCHEMA = "version int, loaded_to timestamp, buckets map<int, int>"
 TABLE_COLUMNS = ["retailer", "product_id", "title"] + LATEST_COLUMNS[2:]
+BUCKETS = 64
 
 
 class CurrentPriceTable:
-    """Versioned current-price table under ``root`` with a progress record."""
+    """Current-price table under ``root`` with its progress records."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.progress_path = f"{self.root}/_progress"
 
-    def progress(self) -> tuple[int, object, int] | None:
-        try:
-            rows = self.spark.read.parquet(self.progress_path).orderBy(F.desc("version")).limit(1).collect()
-        except AnalysisException:
-            return None
-        return (rows[0][0], rows[0][1], rows[0][2]) if rows else None
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/versions/v={version:06d}"
-
-    def current(self) -> DataFrame | None:
-        p = self.progress()
-        if p is None:
-            return None
-        return self.spark.read.parquet(self.version_path(p[0]))
-
-    def merge(self, rows: DataFrame, last_loaded_at, last_run_id: int) -> None:
-        """Merge OK observation rows into the table and record the last merged run."""
-        p = self.progress()
-        version = 1 if p is None else p[0] + 1
-        candidates = newest_per(ok_rows(rows)).select(*TABLE_COLUMNS)
-        held = self.current()
-        merged = candidates if held is None else newest_per(held.unionByName(candidates))
-        merged.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(self.version_path(version))
-        self.spark.createDataFrame([(version, last_loaded_at, last_run_id)], PROGRESS_SCHEMA) \
-            .write.mode("append").parquet(self.progress_path)
+    def progress(self):
+        """The newest progress record, or None."""
+        records = read_if_stored(self.spark, self.progress_path)
+        return None if records is None else records.orderBy(F.desc("version")).first()
+
+    def _read(self, versions: dict[int, int]) -> DataFrame | None:
+        paths = [f"{self.root}/versions/v={v}/bucket={b}" for b, v in versions.items()]
+        return self.spark.read.parquet(*paths).select(*TABLE_COLUMNS) if paths else None
+
+    def merge(self, rows: DataFrame, loaded_to=None) -> None:
+        """Merge OK observation rows; ``loaded_to`` is the load time up to which the history is merged."""
+        last = self.progress()
+        version, versions = (last.version + 1, dict(last.buckets)) if last else (1, {})
+        bucket = F.pmod(F.xxhash64("retailer", "product_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        new = cut_lineage(newest_per(ok_rows(rows)).select(*TABLE_COLUMNS), "newest-rows")
+        touched = [b for b, in new.select(bucket).distinct().collect()]  # at most BUCKETS numbers
+        held = self._read({b: versions[b] for b in touched if b in versions})
+        merged = new if held is None else newest_per(held.unionByName(new))
+        if touched:
+            merged.select(*TABLE_COLUMNS, bucket).hint("rebalance", "bucket").write.mode("overwrite") \
+                .partitionBy("bucket").parquet(f"{self.root}/versions/v={version}")
+        record = (version, loaded_to, versions | dict.fromkeys(touched, version))
+        self.spark.createDataFrame([record], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
 
     def result(self) -> DataFrame:
         """The current prices with the latest-price columns and keys."""
-        held = self.current()
+        last = self.progress()
+        held = self._read(dict(last.buckets)) if last else None
         if held is None:
             return self.spark.createDataFrame([], self._empty_schema())
         return held.select(*LATEST_COLUMNS)
@@ -72,28 +69,17 @@ class CurrentPriceTable:
                 "clubcard_price_text string, scraped_at string")
 
 
-def run_load_order(history: DataFrame) -> DataFrame:
-    """Each run with its load time (earliest ``ingested_at``), one row per run."""
-    return history.groupBy("run_id").agg(F.min("ingested_at").alias("loaded_at"))
+def merge_history(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:
+    """Merge the rows of ``history`` that were loaded since the last merge into the table at ``root``.
 
-
-def merge_history(spark: SparkSession, history: DataFrame, root: str,
-                  max_runs_per_merge: int = 5000) -> DataFrame:
-    """Merge every run of ``history`` not yet merged into the table at ``root``, in load order."""
+    Rows with the very load time at which the last merge ended are merged again,
+    since more of them may have been stored meanwhile.
+    """
     table = CurrentPriceTable(spark, root)
-    runs = run_load_order(ok_rows(history))
-    p = table.progress()
-    if p is not None:
-        after = (F.col("loaded_at") > F.lit(p[1])) | ((F.col("loaded_at") == F.lit(p[1])) & (F.col("run_id") > p[2]))
-        runs = runs.where(after)
-    # Position of every run in load order, computed without a single-task window.
-    ordered = global_position(runs, [F.col("loaded_at").asc(), F.col("run_id").asc()], "_n")
-    ordered = ordered.withColumn("_batch", ((F.col("_n") - 1) / F.lit(max_runs_per_merge)).cast("int"))
-    bounds = ordered.groupBy("_batch").agg(F.max(F.struct("loaded_at", "run_id")).alias("_last")) \
-                    .orderBy("_batch").collect()
-    for b in bounds:
-        batch_runs = ordered.where(F.col("_batch") == b["_batch"]).select("run_id")
-        # A batch holds at most max_runs_per_merge run ids, so it is broadcast.
-        rows = history.join(F.broadcast(batch_runs), "run_id", "left_semi")
-        table.merge(rows, b["_last"]["loaded_at"], b["_last"]["run_id"])
+    last = table.progress()
+    if last is not None and last.loaded_to is not None:
+        history = history.where(F.col("ingested_at") >= F.lit(last.loaded_to))
+    loaded_to = history.agg(F.max("ingested_at")).first()[0]
+    if loaded_to is not None:
+        table.merge(history, loaded_to)
     return table.result()

@@ -8,6 +8,7 @@ when the setting is absent, as in a local test session.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -20,6 +21,8 @@ def work_root(spark: SparkSession) -> str:
     """Return the shared work folder, registering it as the checkpoint folder."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
+        if not re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shelfwatch-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     sc = spark.sparkContext

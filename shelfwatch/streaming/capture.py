@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import extract as X
 from shelfwatch.plans.capture import observations_from_extracted, run_summary_of
-from shelfwatch.plans.storage import ok_history_rows, load_time, replace_partitions
+from shelfwatch.plans.storage import ok_history_rows, load_time, replace_stored_runs
 from shelfwatch.schema import OBSERVATION_COLUMNS, PAGE_CAPTURES_SCHEMA
 
 PAGE_META = [f.name for f in PAGE_CAPTURES_SCHEMA.fields if f.name != "html"]
@@ -45,10 +45,10 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _stored(spark: SparkSession, path: str, run_ids: list[int]) -> DataFrame:
-    """Rows of a run-partitioned store for the given runs only (partition pruning)."""
-    df = spark.read.parquet(path).where(F.col("run_id").isin(run_ids))
-    return df.withColumn("run_id", F.col("run_id").cast("long"))
+def _stored(spark: SparkSession, path: str, runs: DataFrame) -> DataFrame:
+    """Rows of a run-partitioned store for the given runs only; other runs' folders are pruned at run time."""
+    df = spark.read.parquet(path)
+    return df.withColumn("run_id", F.col("run_id").cast("long")).join(runs, "run_id", "left_semi")
 
 
 @dataclass
@@ -90,27 +90,24 @@ def process_page_batch(spark: SparkSession, batch: DataFrame, retailers: DataFra
     if touched.limit(1).count() == 0:
         return
     new_pages = batch.distinct()
-    stored = _read_or_none(spark, state.pages)
-    if stored is not None:
-        new_pages = new_pages.join(stored.select("page_id"), "page_id", "left_anti")
+    stored = _read_or_none(spark, state.pages) is not None
+    if stored:
+        new_pages = new_pages.join(_stored(spark, state.pages, touched).select("page_id"), "page_id", "left_anti")
     new_pages.write.mode("overwrite").parquet(f"{staged_path}-new")
     new_pages = spark.read.parquet(f"{staged_path}-new")
     extracted = X.extract_with_errors(new_pages).withColumn("_epoch", F.lit(epoch))
     extracted.write.mode("append").partitionBy("run_id").parquet(state.cards)
     new_pages.select(*PAGE_META).write.mode("append").partitionBy("run_id").parquet(state.pages)
     # The stores are partitioned by run, so re-admission reads only the touched
-    # runs' folders; the list of touched runs is bounded by the micro-batch.
-    run_ids = [r[0] for r in touched.collect()]
-    pages = _stored(spark, state.pages, run_ids).distinct()
-    cards = _stored(spark, state.cards, run_ids).drop("_epoch").distinct()
+    # runs' folders.
+    pages = _stored(spark, state.pages, touched).distinct()
+    cards = _stored(spark, state.cards, touched).drop("_epoch").distinct()
     observations = observations_from_extracted(pages, cards, retailers)
     run_rows = observations.where(F.col("status") == "OK").select(*OBSERVATION_COLUMNS, "run_id", "query_index")
     run_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_id").parquet(state.run_rows)
     if history_path is not None:
-        rows = ok_history_rows(observations, load_time())
-        if rows.limit(1).count() > 0:
-            replace_partitions(rows, history_path)
+        replace_stored_runs(spark, ok_history_rows(observations, load_time()), history_path)
     run_summary_of(pages, observations).withColumn("_epoch", F.lit(epoch)) \
         .write.mode("append").parquet(state.summaries)
 

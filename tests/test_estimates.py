@@ -37,11 +37,13 @@ def test_quantiles_within_rank_band(spark, sf001):
             assert any(abs(r - target) <= 0.01 * n + 1 for r in ranks), (key, q)
 
 
-def test_sample_is_reproducible_and_sized(spark, sf001):
-    hist = TB.read_history_table(spark, sf001)
-    n = hist.count()
-    a = H.sample_history(hist, 0.05, seed=7)
-    b = H.sample_history(hist, 0.05, seed=7)
-    rows_a, rows_b = sorted(map(tuple, a.collect())), sorted(map(tuple, b.collect()))
-    assert rows_a == rows_b
-    assert abs(len(rows_a) - n * 0.05) <= 4 * math.sqrt(n * 0.05 * 0.95)
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    path = TB.table_path(sf001, "price_history")
+    key = "spark.sql.files.maxPartitionBytes"
+    usual, found = spark.conf.get(key), []
+    for size in ("100k", "1m", "128m"):
+        spark.conf.set(key, size)
+        found.append(sorted((r.run_id, r.product_id, r.scraped_at) for r in TB.sample_history(spark, path, 0.05, 7).collect()))
+    spark.conf.set(key, usual)
+    assert found[0] == found[1] == found[2]
+    assert 0.03 < len(found[0]) / TB.read_history(spark, path).count() < 0.07

@@ -156,7 +156,7 @@ def test_exports(spark, tmp_path):
 def test_current_price_merge_equals_latest(spark, tmp_path):
     hist = spark.createDataFrame(history_rows(), HISTORY_SCHEMA)
     root = str(tmp_path / "current")
-    merged = M.merge_history(spark, hist, root, max_runs_per_merge=1)
+    merged = M.merge_history(spark, hist, root)
     expected = sorted(map(tuple, P.latest_prices(hist).collect()))
     assert sorted(map(tuple, merged.collect())) == expected
     # Resuming merges nothing new and keeps the table.
@@ -183,3 +183,74 @@ def test_daily_refresh_is_repeatable(spark, tmp_path):
     assert runs == {500: (1, 1, True, 10), 501: (0, 1, False, 10)}
     again = daily_refresh(spark, pages, retailers, path, str(tmp_path / "cube"))
     assert {r.history_rows for r in again.collect()} == {10}
+
+
+def test_merge_finds_rows_loaded_later_for_a_merged_run(spark, tmp_path):
+    hist = spark.createDataFrame(history_rows(), HISTORY_SCHEMA).withColumn(
+        "ingested_at", F.when(F.col("product_id") == "P1", F.timestamp_micros(F.lit(2_000_000))).otherwise(
+            F.timestamp_micros(F.lit(1_000_000))))
+    root = str(tmp_path / "current")
+    M.merge_history(spark, hist.where("product_id <> 'P1'"), root)
+    merged = M.merge_history(spark, hist, root)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, P.latest_prices(hist).collect()))
+
+
+def test_a_half_finished_load_is_completed(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "history")
+    append = ING.append_rows
+
+    def stop_midway(rows, where):
+        append(rows.limit(1), where)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ING, "append_rows", stop_midway)
+    with pytest.raises(RuntimeError):
+        ING.ingest_records(spark, _records(spark), path)
+    monkeypatch.setattr(ING, "append_rows", append)
+    assert ING.ingest_records(spark, _records(spark), path).total_rows == 3
+    assert sorted(r.product_id for r in read_history(spark, path).collect()) == ["P1", "P3", "P6é"]
+    assert sorted(r.record_id for r in ING.RecordLedger(spark, path).quarantine().collect()) == [4, 5]
+
+
+def test_a_replaced_run_keeps_no_rows_of_other_days(spark, batch, tmp_path):
+    path = str(tmp_path / "history")
+    run = batch.where("run_id = 102 and status = 'OK'")
+    other_day = run.limit(1).withColumn("scraped_at", F.lit("2026-05-01T08:00:00+00:00"))
+    ST.replace_runs(spark, run.unionByName(other_day), path)
+    assert read_history(spark, path).count() == run.count() + 1
+    ST.replace_runs(spark, run, path)
+    assert read_history(spark, path).count() == run.count()
+    assert read_history(spark, path).where("obs_date = '2026-05-01'").count() == 0
+    ST.replace_runs(spark, other_day, path)
+    assert [str(r.obs_date) for r in read_history(spark, path).collect()] == ["2026-05-01"]
+
+
+def test_numbers_are_read_as_json_writes_them(spark):
+    from shelfwatch.sources.records import conform
+    texts = ["4.15", "4.15d", "NaN", "1e2", "Infinity", " 4"]
+    rows = [(i, 7, "test", dt.datetime(2026, 6, 2), json.dumps(dict(RECORD, base_price=t))) for i, t in enumerate(texts)]
+    got = conform(spark.createDataFrame(rows, RAW_RECORDS_SCHEMA)).rows.orderBy("record_id").collect()
+    assert [r.base_price for r in got] == [4.15, None, None, 100.0, None, None]
+
+
+def test_promotion_depth_is_a_fraction_or_has_a_reason(spark):
+    from shelfwatch.operators.history import promo_depth
+    row = history_rows()[0]
+    names = [f.name for f in HISTORY_SCHEMA.fields]
+    offers = [("2 for €3", 2.0), ("2 for €5", 2.0), ("Save €3", 2.0), ("25% off", 2.0), ("Fresh!", 2.0), ("25% off", 0.0)]
+    rows = [tuple(dict(zip(names, row), product_id=str(i), clubcard_price_text=t, base_price=p, status="OK").values())
+            for i, (t, p) in enumerate(offers)]
+    got = promo_depth(spark.createDataFrame(rows, HISTORY_SCHEMA)).orderBy("product_id").collect()
+    assert [(r.depth, r.no_depth_reason) for r in got] == [
+        (0.25, None), (None, "offer does not fit shelf price"), (None, "offer does not fit shelf price"), (0.25, None),
+        (None, "unknown form"), (None, "no shelf price")]
+
+
+def test_work_folder_must_be_named_on_a_cluster():
+    from types import SimpleNamespace
+
+    from shelfwatch.session import work_root
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default),
+                              sparkContext=SimpleNamespace(master="spark://host:7077"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_root(session)
