@@ -134,10 +134,10 @@ def fit_detector(docs: DataFrame, labels: DataFrame, max_good_loss: float = 0.00
               .orderBy(F.xxhash64("doc_id"), "quality").limit(sample_rows))
     known = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     rows = known.mapInArrow(_totals, "quality int, n_words long, totals array<long>").collect()
-    rows = np.array(sorted((r.quality, r.n_words, *r.totals) for r in rows), np.int64).reshape(len(rows), -1)
-    good = rows[:, 0] == 1 if len(rows) else np.zeros(0, bool)
+    good = np.array(sorted(r.quality for r in rows)) == 1
     if good.all() or not good.any():
         return None
+    rows = np.array(sorted((r.quality, r.n_words, *r.totals) for r in rows), np.int64)
     n_words, totals = rows[:, 1], rows[:, 2:]
     usual = totals[good].sum(0) / n_words[good].sum()
     ratios = smoothed(totals, n_words, usual)
