@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from shelfwatch.llm.words import byte_values, hash_runs, utf8
+from shelfwatch.llm.words import among, byte_values, hash_runs, utf8
 
 REMEMBERED = 3_000_000
 """Pieces that a Python process remembers; beyond that it starts anew."""
@@ -78,7 +78,7 @@ class Encoder:
             start = np.union1d(start[~inside], at[list(odd)])
         end = np.append(start[1:], len(data))
         hashes, first, which = np.unique(hash_runs(data, start, end, self.values), return_index=True, return_inverse=True)
-        if len(new := np.flatnonzero(~np.isin(hashes, self.known))):
+        if len(new := np.flatnonzero(~among(hashes, self.known))):
             self._learn(hashes[new], [raw[start[i]:end[i]].decode() for i in first[new]])
         found = np.searchsorted(self.known, hashes)[which]
         size = self.size[found]

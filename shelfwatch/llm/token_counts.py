@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.words import groups, tokens, utf8
+from shelfwatch.llm.words import among, groups, tokens, utf8
 
 REMEMBERED = 1_000_000
 """Words whose counts a task keeps; beyond that it starts anew."""
@@ -74,7 +74,7 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float], id_col: str = "doc_i
                 data, at = utf8(part.column(1))
                 words = tokens(data, at)
                 hashes, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
-                new = ~np.isin(hashes, known)
+                new = ~among(hashes, known)
                 raw = data.tobytes()
                 spelled = {raw[words.start[i]:words.end[i]].decode(): h for i, h in zip(first[new], hashes[new])}
                 order = sorted(spelled)

@@ -77,6 +77,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in ``known``, which is sorted and may be much longer."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def tokens(data: np.ndarray, at: np.ndarray, separators: bytes = SPACES, fold_case: bool = False) -> Tokens:
     """All runs of non-separator bytes. ``fold_case`` hashes A-Z as a-z."""
     values = byte_values(separators, fold_case)
