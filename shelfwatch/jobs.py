@@ -20,11 +20,14 @@ from shelfwatch.operators import admission as A
 from shelfwatch.operators import extract as X
 from shelfwatch.operators import history as H
 from shelfwatch.operators import listings as L
+from shelfwatch.operators import market as MK
 from shelfwatch.operators import prices as P
 from shelfwatch.operators import reports as R
 from shelfwatch.plans import capture as CAP
 from shelfwatch.plans import export as EX
+from shelfwatch.plans import ingest as ING
 from shelfwatch.plans import merge as M
+from shelfwatch.plans import storage as ST
 from shelfwatch.session import new_work_dir
 from shelfwatch.sources import records as REC
 from shelfwatch.sources import tables as TB
@@ -60,6 +63,12 @@ def conform_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REC.conform(TB.read_raw_records(spark, tables_dir)).rows.select(*REC.CONFORMED_COLUMNS)
 
 
+def quarantine_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the records that cannot be read, each once; in a fresh work folder unless given."""
+    return ING.quarantine_records(spark, TB.read_raw_records(spark, tables_dir),
+                                  out_dir or new_work_dir(spark, "quarantine"))
+
+
 # -- feed-card listing jobs ------------------------------------------------------
 
 def parse_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,6 +167,10 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CAP.run_summary_of(pages, obs)
 
 
+def search_term_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CAP.search_term_yield(TB.read_page_captures(spark, tables_dir), TB.read_retailers(spark, tables_dir))
+
+
 def run_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     detailed = CAP.scrape_observations_detailed(TB.read_page_captures(spark, tables_dir),
                                                 TB.read_retailers(spark, tables_dir))
@@ -243,6 +256,23 @@ def enrichment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.enrichment_audit(_history(spark, tables_dir))
 
 
+def reenrich_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the history with up-to-date attributes; to a fresh work folder unless given."""
+    return ST.reenrich_history(spark, _history(spark, tables_dir), out_dir or new_work_dir(spark, "reenriched"))
+
+
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MK.price_index(_history(spark, tables_dir))
+
+
+def real_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MK.real_promotions(_history(spark, tables_dir))
+
+
+def pack_size_saving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MK.pack_size_saving(_history(spark, tables_dir))
+
+
 def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.approx_distinct_products(_history(spark, tables_dir))
 

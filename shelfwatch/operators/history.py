@@ -162,10 +162,8 @@ AUDITED_COLUMNS = ["container", "is_flavoured", "pack", "pack_count", "sugar_cla
                    "total_litres", "unit_price", "variant"]
 
 
-def enrichment_audit(history: DataFrame) -> DataFrame:
-    """Stored rows whose derived attributes differ from what the current rules give."""
-    df = one_per_run(ok_rows(history).where(F.col("title").isNotNull()),
-                     ["run_id", "product_id", "retailer", "title", "base_price"] + AUDITED_COLUMNS)
+def _with_current_attributes(df: DataFrame) -> DataFrame:
+    """Add each audited attribute as the current rules give it for title and price, under ``_d_<name>``."""
     title = F.col("title")
     df = df.withColumn("_pack", name_pack(title))
     df = df.withColumns({
@@ -178,7 +176,14 @@ def enrichment_audit(history: DataFrame) -> DataFrame:
         "_unit": Q.unit_litres(title),
     })
     df = df.withColumn("_d_total_litres", Q.total_litres(F.col("_unit"), F.col("_d_pack_count")))
-    df = df.withColumn("_d_unit_price", Q.unit_price(F.col("base_price"), F.col("_d_total_litres")))
+    return df.withColumn("_d_unit_price", Q.unit_price(F.col("base_price"), F.col("_d_total_litres")))
+
+
+def enrichment_audit(history: DataFrame) -> DataFrame:
+    """Stored rows whose derived attributes differ from what the current rules give."""
+    df = _with_current_attributes(one_per_run(
+        ok_rows(history).where(F.col("title").isNotNull()),
+        ["run_id", "product_id", "retailer", "title", "base_price"] + AUDITED_COLUMNS))
     flags = [F.when(~F.col(c).eqNullSafe(F.col(f"_d_{c}")), F.lit(c)) for c in AUDITED_COLUMNS]
     # One row per mismatching column, regrouped per row. Exploding instead of
     # filtering on the array keeps the optimizer from pushing a predicate over
@@ -190,6 +195,13 @@ def enrichment_audit(history: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("_column")).alias("mismatched"))
 
 
+def reenriched(history: DataFrame) -> DataFrame:
+    """Every stored row, with the derived attributes of titled OK rows as the current rules give them."""
+    titled = (F.col("status") == "OK") & F.col("title").isNotNull()
+    current = {c: F.when(titled, F.col(f"_d_{c}")).otherwise(F.col(c)) for c in AUDITED_COLUMNS}
+    return _with_current_attributes(history).withColumns(current).select(*history.columns)
+
+
 def approx_distinct_products(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct products per retailer and day (HyperLogLog++, relative error ``rsd``)."""
     return ok_rows(history).groupBy("retailer", "obs_date").agg(

@@ -47,6 +47,24 @@ def admit_cards(pages: DataFrame, retailers: DataFrame) -> DataFrame:
     return admit_page_cards(cards, retailers).select(*ADMITTED_CARD_COLUMNS)
 
 
+def search_term_yield(pages: DataFrame, retailers: DataFrame) -> DataFrame:
+    """What each search term of a retailer finds, and how much of it no other term finds.
+
+    A product counts once for each run and term. ``exclusive`` counts those that no
+    other term of the same run found. Terms whose pages hold no eligible card stay, with zeros.
+    """
+    cards = with_parsed_labels(X.extract_with_errors(pages).where("parse_error is null"))
+    found = (A.eligible_cards(cards, retailers).groupBy("retailer", "run_id", "sku")
+             .agg(F.collect_set("query").alias("queries")))
+    found = (found.select("retailer", F.explode("queries").alias("query"), (F.size("queries") == 1).alias("only"))
+             .groupBy("retailer", "query").agg(F.count("*").alias("found"), F.count_if("only").alias("exclusive")))
+    captured = collapse_copies(pages, ["page_id", "retailer", "query", "http_status"]).groupBy("retailer", "query").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.coalesce(F.col("http_status") != 200, F.lit(True))).alias("failed_pages"))
+    return captured.join(found, ["retailer", "query"], "left").na.fill(0, ["found", "exclusive"]).withColumn(
+        "exclusive_share", F.try_divide(F.col("exclusive").cast("double"), F.col("found").cast("double")))
+
+
 def scrape_observations_detailed(pages: DataFrame, retailers: DataFrame) -> DataFrame:
     """Observation rows of captured pages with their page and card position.
 

@@ -6,7 +6,7 @@ import pytest
 
 from compare import duckdb_rows, norm, same_bag, spark_rows
 from shelfwatch import jobs
-from shelfwatch.operators import admission, extract, history, listings, prices, reports
+from shelfwatch.operators import admission, extract, history, listings, market, prices, reports
 from shelfwatch.sources import tables
 
 CASES = {
@@ -38,6 +38,9 @@ CASES = {
     "history_quality": (jobs.history_quality, history.HISTORY_QUALITY_SQL),
     "late_loads": (jobs.late_loads, history.LATE_LOADS_SQL),
     "promo_frequency": (jobs.promo_frequency, history.PROMO_FREQUENCY_SQL),
+    "price_index": (jobs.price_index, market.PRICE_INDEX_SQL),
+    "real_promotions": (jobs.real_promotions, market.REAL_PROMOTIONS_SQL),
+    "pack_size_saving": (jobs.pack_size_saving, market.PACK_SIZE_SAVING_SQL),
     "kpis": (jobs.kpis, reports.KPIS_SQL),
     "freshness": (jobs.freshness, reports.FRESHNESS_SQL),
     "trend_coverage": (jobs.trend_coverage, reports.TREND_COVERAGE_SQL),

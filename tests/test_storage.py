@@ -105,7 +105,20 @@ def test_conform_records(spark):
     assert rows[2].status == "ok"
     assert rows[3].base_price is None and not rows[3].valid
     assert rows[6].product_id == "P6é" and rows[6].is_flavoured is None and rows[6].valid
-    assert sorted(r.record_id for r in c.quarantine.collect()) == [4, 5]
+    rejected = {r.record_id: (r.reason, r.bad_columns) for r in c.quarantine.collect()}
+    assert rejected == {3: ("bad_value", ["base_price"]), 4: ("unreadable", []), 5: ("unreadable", [])}
+
+
+def test_quarantine_keeps_each_record_once(spark, tmp_path):
+    path = str(tmp_path / "quarantine")
+    ING.quarantine_records(spark, _records(spark).where("record_id <> 5"), path)
+    for _ in range(2):
+        kept = ING.quarantine_records(spark, _records(spark), path)
+        assert sorted((r.record_id, r.batch_id, r.source) for r in kept.collect()) == [(i, 7, "test") for i in (3, 4, 5)]
+
+
+def test_quarantine_of_no_records(spark, tmp_path):
+    assert ING.quarantine_records(spark, _records(spark).limit(0), str(tmp_path / "quarantine")).isEmpty()
 
 
 def test_ingest_is_exactly_once(spark, tmp_path):
@@ -209,7 +222,7 @@ def test_a_half_finished_load_is_completed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ING, "append_rows", append)
     assert ING.ingest_records(spark, _records(spark), path).total_rows == 3
     assert sorted(r.product_id for r in read_history(spark, path).collect()) == ["P1", "P3", "P6é"]
-    assert sorted(r.record_id for r in ING.RecordLedger(spark, path).quarantine().collect()) == [4, 5]
+    assert sorted(r.record_id for r in ING.RecordLedger(spark, path).quarantine().collect()) == [3, 4, 5]
 
 
 def test_a_replaced_run_keeps_no_rows_of_other_days(spark, batch, tmp_path):
