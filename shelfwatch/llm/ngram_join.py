@@ -60,7 +60,8 @@ def ngram_jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     linked = connected_components(_links(texts, sets, n, min_percent), "a", "b").withColumnRenamed("node", "class")
     placed = (sets.where("n > 0").select("id", "n", "class").join(linked, "class", "left")
               .select("id", "n", F.coalesce("component", "class").alias("component")))
-    smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    # Read back from a table, so that Spark can split the rows of a very large group between tasks.
+    smallest = cut_lineage(placed.groupBy("component").agg(F.min("id").alias("component_id")), "group-ids")
     found = placed.join(smallest, "component").select("id", "n", "component_id")
     empty = sets.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
     return found.union(empty).select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
