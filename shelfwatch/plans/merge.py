@@ -17,7 +17,7 @@ from shelfwatch.operators.prices import LATEST_COLUMNS, newest_per, ok_rows
 from shelfwatch.session import cut_lineage
 from shelfwatch.sources.tables import read_if_stored
 
-PROGRESS_SCHEMA = "version int, loaded_to timestamp, buckets map<int, int>"
+PROGRESS_SCHEMA = "version int, buckets map<int, int>"
 TABLE_COLUMNS = ["retailer", "product_id", "title"] + LATEST_COLUMNS[2:]
 BUCKETS = 64
 
@@ -29,6 +29,7 @@ class CurrentPriceTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.progress_path = f"{self.root}/_progress"
+        self.loads_path = f"{self.root}/_loads"
 
     def progress(self):
         """The newest progress record, or None."""
@@ -39,8 +40,8 @@ class CurrentPriceTable:
         paths = [f"{self.root}/versions/v={v}/bucket={b}" for b, v in versions.items()]
         return self.spark.read.parquet(*paths).select(*TABLE_COLUMNS) if paths else None
 
-    def merge(self, rows: DataFrame, loaded_to=None) -> None:
-        """Merge OK observation rows; ``loaded_to`` is the load time up to which the history is merged."""
+    def merge(self, rows: DataFrame) -> None:
+        """Merge OK observation rows."""
         last = self.progress()
         version, versions = (last.version + 1, dict(last.buckets)) if last else (1, {})
         bucket = F.pmod(F.xxhash64("retailer", "product_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
@@ -51,7 +52,7 @@ class CurrentPriceTable:
         if touched:
             merged.select(*TABLE_COLUMNS, bucket).hint("rebalance", "bucket").write.mode("overwrite") \
                 .partitionBy("bucket").parquet(f"{self.root}/versions/v={version}")
-        record = (version, loaded_to, versions | dict.fromkeys(touched, version))
+        record = (version, versions | dict.fromkeys(touched, version))
         self.spark.createDataFrame([record], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
 
     def result(self) -> DataFrame:
@@ -70,16 +71,22 @@ class CurrentPriceTable:
 
 
 def merge_history(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:
-    """Merge the rows of ``history`` that were loaded since the last merge into the table at ``root``.
+    """Merge the loads of ``history`` that are new or have grown since the last merge into the table at ``root``.
 
-    Rows with the very load time at which the last merge ended are merged again,
-    since more of them may have been stored meanwhile.
+    A load is stamped when it starts, so it may land after later ones were merged,
+    and a stopped load is completed under its old time. The table therefore keeps
+    the number of rows merged for each load time, not only the last time.
     """
     table = CurrentPriceTable(spark, root)
-    last = table.progress()
-    if last is not None and last.loaded_to is not None:
-        history = history.where(F.col("ingested_at") >= F.lit(last.loaded_to))
-    loaded_to = history.agg(F.max("ingested_at")).first()[0]
-    if loaded_to is not None:
-        table.merge(history, loaded_to)
+    loads = history.groupBy("ingested_at").agg(F.count("*").alias("rows"))
+    merged = read_if_stored(spark, table.loads_path)
+    if merged is not None:
+        known = merged.groupBy(F.col("ingested_at").alias("known_at")).agg(F.max("rows").alias("known_rows"))
+        loads = loads.join(known, F.col("ingested_at").eqNullSafe(F.col("known_at")) & (F.col("rows") <= F.col("known_rows")), "left_anti")
+    loads = cut_lineage(loads, "new-loads")
+    if not loads.isEmpty():
+        times = loads.select(F.col("ingested_at").alias("new_at"))
+        table.merge(history.join(times, F.col("ingested_at").eqNullSafe(F.col("new_at")), "left_semi"))
+        # After a stop before this line the same loads are merged again, which changes nothing.
+        loads.write.mode("append").parquet(table.loads_path)
     return table.result()

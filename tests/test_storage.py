@@ -208,6 +208,16 @@ def test_merge_finds_rows_loaded_later_for_a_merged_run(spark, tmp_path):
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, P.latest_prices(hist).collect()))
 
 
+def test_merge_finds_loads_that_land_late_or_grow(spark, tmp_path):
+    first, late, more = (F.col("product_id") == p for p in ("P2", "P1", "P3"))
+    hist = spark.createDataFrame(history_rows(), HISTORY_SCHEMA).withColumn(
+        "ingested_at", F.timestamp_micros(F.when(late | more, 1_000_000).otherwise(2_000_000)))
+    root = str(tmp_path / "current")
+    for landed in (first, first | late, first | late | more, F.lit(True)):
+        merged = M.merge_history(spark, hist.where(landed), root)
+        assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, P.latest_prices(hist.where(landed)).collect()))
+
+
 def test_a_half_finished_load_is_completed(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "history")
     append = ING.append_rows
