@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from shelfwatch.session import cut_lineage
 
 
+NEAR_COPY = 0.8
+"""Share of a page's text in lines of other pages from which it counts as a near copy."""
+
+
 def drop_site_boilerplate(pages: DataFrame, id_col: str = "doc_id", site_col: str = "source", text_col: str = "text",
-                          max_share: float = 0.01, min_pages: int = 5) -> DataFrame:
+                          max_share: float = 0.05, min_pages: int = 5) -> DataFrame:
     """Return ``pages`` without boilerplate lines, and with their number as ``dropped_lines``.
 
     A line is boilerplate on its site if at least ``min_pages`` pages and more
     than ``max_share`` of the site's pages have it. Spaces around a line don't
-    count, blank lines are never dropped, and copies of a page count once. A page
+    count, blank lines are never dropped, and copies of a page count once. So do
+    near copies: a page with ``NEAR_COPY`` of its text in lines that ``min_pages``
+    pages share is represented by the rarest of these lines, which its near copies
+    have too. An article that was copied often thus keeps its text, and pages that
+    hold little besides a menu don't make the menu boilerplate; other pages do. A page
     that consists of boilerplate alone stays as it is: whether to keep it is a
     question for whole documents. Pages without a site form a site of their own.
     Null and empty texts come back unchanged; repeated rows get equal results. A
@@ -27,21 +35,37 @@ def drop_site_boilerplate(pages: DataFrame, id_col: str = "doc_id", site_col: st
     keyed = rows.select("row", F.xxhash64(site).alias("site"), F.xxhash64(text).alias("content"),
                         F.xxhash64(F.col(f"row.`{id_col}`")).alias("page"), F.split(text, "\n").alias("lines"))
 
+    def trimmed(line: Column) -> Column:
+        return F.btrim(line, F.lit(" \t\r"))
+
     def line_key(line: Column) -> Column:
-        return F.xxhash64("site", F.btrim(line, F.lit(" \t\r")))
-
-    seen = (keyed.select("site", "content", F.explode("lines").alias("line"))
-            .where(F.btrim("line", F.lit(" \t\r")) != "")
-            .select("site", "content", line_key(F.col("line")).alias("line")).distinct()
-            .groupBy("site", "line").agg(F.count("*").alias("having")).where(F.col("having") >= min_pages))
-    totals = keyed.where("lines is not null").select("site", "content").distinct().groupBy("site").agg(
-        F.count("*").alias("total"))
-    boilerplate = cut_lineage(seen.join(totals, "site").where(F.col("having") > F.col("total") * max_share)
-                              .select("line"), "boilerplate")
-
-    found = (keyed.select("page", "content", "site", F.posexplode("lines").alias("at", "text"))
-             .select("page", "content", "at", line_key(F.col("text")).alias("line"), (F.btrim("text", F.lit(" \t\r")) != "").alias("full"))
-             .where("full").join(boilerplate, "line")
+        return F.xxhash64("site", trimmed(line))
+
+    shared = cut_lineage(keyed.select("site", "content", F.explode("lines").alias("line")).where(trimmed(F.col("line")) != "")
+                         .select("content", line_key(F.col("line")).alias("line")).distinct()
+                         .groupBy("line").agg(F.count("*").alias("having")).where(F.col("having") >= min_pages), "shared-lines")
+    size = F.length(F.array_join(F.array_distinct(F.transform("lines", trimmed)), ""))
+    # The size has a step of its own: beside posexplode it would be computed for each line.
+    places = cut_lineage(keyed.select("page", "content", "site", size.alias("size"), "lines")
+                         .select("page", "content", "site", "size", F.posexplode("lines").alias("at", "text"))
+                         .where(trimmed(F.col("text")) != "")
+                         .select("page", "content", "site", "size", "at", line_key(F.col("text")).alias("line"),
+                                 F.length(trimmed(F.col("text"))).alias("length")).join(shared, "line"), "shared-places")
+
+    common = F.aggregate("shared", F.lit(0).cast("long"), lambda total, line: total + line["length"])
+    rarest = F.xxhash64(F.array_min("shared")["line"])
+    counted = (places.select("site", "content", "size", F.struct("having", "line", "length").alias("one")).distinct()
+               .groupBy("site", "content", "size").agg(F.collect_list("one").alias("shared"))
+               .select("site", "shared", F.when(common >= F.col("size") * NEAR_COPY, rarest).otherwise(F.col("content")).alias("as")))
+    fewer = counted.groupBy("site").agg((F.count("*") - F.count_distinct("as")).alias("fewer"))
+    totals = (keyed.where("lines is not null").select("site", "content").distinct().groupBy("site").agg(F.count("*").alias("total"))
+              .join(fewer, "site").select("site", (F.col("total") - F.col("fewer")).alias("total")))
+    boilerplate = cut_lineage(counted.select("site", "as", F.explode("shared.line").alias("line"))
+                              .groupBy("site", "line").agg(F.count_distinct("as").alias("having"))
+                              .where(F.col("having") >= min_pages).join(totals, "site")
+                              .where(F.col("having") > F.col("total") * max_share).select("line"), "boilerplate")
+
+    found = (places.select("page", "content", "at", "line").join(boilerplate, "line")
              .groupBy("page", "content").agg(F.array_sort(F.collect_set("at")).alias("drop")))
     # The lines between two dropped ones are copied as a whole, so long pages take linear time.
     kept = F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), "drop"), F.concat("drop", F.array(F.size("lines"))),
