@@ -2,8 +2,10 @@
 
 Texts become templates: numbers, names and units are replaced by placeholders. A
 document that shares template windows with a benchmark item is compared slot by
-slot: in one occurrence of the item, each of its values must always be replaced by
-the same value. Chance matches between lists of numbers fail that test.
+slot where few different words match: in one occurrence of the item, each of its
+values must then always be replaced by the same value. Chance matches between lists
+of numbers fail that test. Where many words match, two equal numbers may stand for
+different things, so their replacements may differ.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "ft", "feet", "yards", "mile",
 WINDOW = 8
 MIN_LITERALS = 4
 """Words besides placeholders that a window needs."""
+TELLING_WORDS = 8
+"""Different words besides placeholders from which an occurrence needs no consistent values."""
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 _INNER = 0x7F
@@ -66,7 +70,7 @@ def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _windows_of(bitmap: np.ndarray | None):
-    """Rows (id, place, window, slots) of all texts, or only of windows that may be in the bitmap."""
+    """Rows (id, place, window, slots, words) of all texts, or only of windows that may be in the bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in groups(batch, 1):
@@ -75,16 +79,19 @@ def _windows_of(bitmap: np.ndarray | None):
                     found = in_bitmap(bitmap, hashes)
                     text, first, hashes = text[found], first[found], hashes[found]
                 slots = [values[f:f + WINDOW][slot[f:f + WINDOW]].view(np.int64) for f in first]
+                # Only items need their other words; documents have the same ones where they match.
+                plain = [values[f:f + WINDOW][~slot[f:f + WINDOW]].view(np.int64) if bitmap is None else None for f in first]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(text)), pa.array(first.astype(np.int64)),
-                     pa.array(hashes.view(np.int64)), pa.array(slots, pa.list_(pa.int64()))],
-                    ["id", "place", "window", "slots"])
+                     pa.array(hashes.view(np.int64)), pa.array(slots, pa.list_(pa.int64())),
+                     pa.array(plain, pa.list_(pa.int64()))],
+                    ["id", "place", "window", "slots", "words"])
     return run
 
 
 def _template_rows(table: DataFrame, id_col: str, text_col: str, bitmap: np.ndarray | None = None) -> DataFrame:
     texts = table.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(_windows_of(bitmap), "id long, place long, window long, slots array<long>")
+    return texts.mapInArrow(_windows_of(bitmap), "id long, place long, window long, slots array<long>, words array<long>")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -98,14 +105,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """
     items = cut_lineage(_template_rows(benchmark, item_col, text_col).withColumnRenamed("id", "item"), "templates")
     sizes = items.groupBy("item").agg(F.count_distinct("place").alias("windows"))
-    known = items.select("item", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
-    found = _template_rows(docs, id_col, text_col, build_bitmap(items, F.col("window"))).join(known, "window")
+    known = items.select("item", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "words")
+    found = _template_rows(docs, id_col, text_col, build_bitmap(items, F.col("window"))).drop("words").join(known, "window")
     # In one occurrence of an item, all windows are equally far from their place in the item.
     pairs = F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("now"))
     one = (found.groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
            .agg(F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
+                F.size(F.array_distinct(F.flatten(F.collect_set("words")))).alias("words"),
                 F.collect_set("item_place").alias("places"))
-           .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs").getField("was")))))
+           .where((F.col("words") >= TELLING_WORDS) |
+                  (F.size("pairs") == F.size(F.array_distinct(F.col("pairs").getField("was"))))))
     share = F.count_distinct("place") / F.first("windows")
     return (one.select("id", "item", F.explode("places").alias("place")).join(sizes, "item")
             .groupBy("id", "item").agg(share.alias("share")).where(F.col("share") >= min_share)
