@@ -1,6 +1,8 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, names and units are replaced by placeholders. A
+Texts become templates: numbers, names and units are replaced by placeholders. Names
+are known by their capital letter, so a second template keeps them as words; it
+matches copies in other case. A
 document that shares template windows with a benchmark item is compared slot by
 slot where few different words match: in one occurrence of the item, each of its
 values must then always be replaced by the same value. Chance matches between lists
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,61 +40,78 @@ _DIGIT, _CAPITAL, _SMALL, _STOP, _POINT = (np.isin(np.arange(256), list(c)) for
     b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b".!?:\n", b".,"))
 
 
-def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of the texts' templates: text, first word in it, hash; then all words' values and which are slots."""
+def _whole_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``utf8``, with points and commas inside numbers made part of them."""
     data, at = utf8(texts)
     digit = _DIGIT[data]
     if len(data) > 2:
         inner = np.flatnonzero(_POINT[data[1:-1]] & digit[:-2] & digit[2:]) + 1
         data = data.copy()
         data[inner] = _INNER
-    words = tokens(data, at, _SEPARATORS, fold_case=True)
+    return data, at
+
+
+def template_windows(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]:
+    """All words' values, and the windows of both templates: text, first word, hash; then which words are slots.
+
+    The second template has names as words, and only windows with a name.
+    """
+    data, at = _whole_numbers(texts)
+    digit = _DIGIT[data]
+    words = tokens(data, at, _SEPARATORS)
+    words = words._replace(hash=tokens(*_whole_numbers(pc.utf8_lower(texts)), _SEPARATORS).hash)
     n = len(words.hash)
     if n < WINDOW:
-        none = np.empty(0, np.int64)
-        return none, none, none.astype(np.uint64), words.hash, np.zeros(n, bool)
+        return words.hash, []
     number = np.add.reduceat(digit.astype(np.int32), words.start) > 0
     follows = np.zeros(n, bool)
     follows[1:] = words.text[1:] == words.text[:-1]
-    units = tokens(*utf8(pa.array(UNITS)), _SEPARATORS, fold_case=True).hash
+    units = tokens(*utf8(pa.array(UNITS)), _SEPARATORS).hash
     unit = np.isin(words.hash, units) & follows & np.concatenate([[False], number[:-1]])
     stops = np.concatenate([[0], np.cumsum(_STOP[data], dtype=np.int32)])
     inside = np.zeros(n, bool)
     inside[1:] = stops[words.start[1:]] == stops[words.end[:-1]]
     second = data[np.minimum(words.start + 1, len(data) - 1)]
     name = _CAPITAL[data[words.start]] & _SMALL[second] & follows & inside
-    template = np.select([number, unit, name], [NUMBER, UNIT, NAME], words.hash)
-    slot = number | unit | name
-    first, hashes = windows(words._replace(hash=template), WINDOW)
-    filled = np.concatenate([[0], np.cumsum(slot)])
-    telling = WINDOW - (filled[first + WINDOW] - filled[first]) >= MIN_LITERALS
-    first, hashes = first[telling], hashes[telling]
-    return words.text[first], first, hashes, words.hash, slot
+    name &= ~(number | unit)
+    named = np.concatenate([[0], np.cumsum(name)])
+    found = []
+    for names in (True, False):
+        slot = number | unit | name if names else number | unit
+        template = np.select([number, unit, name & names], [NUMBER, UNIT, NAME], words.hash)
+        first, hashes = windows(words._replace(hash=template), WINDOW)
+        filled = np.concatenate([[0], np.cumsum(slot)])
+        use = WINDOW - (filled[first + WINDOW] - filled[first]) >= MIN_LITERALS
+        if not names:
+            use &= named[first + WINDOW] > named[first]
+        found.append((words.text[first[use]], first[use], hashes[use], slot))
+    return words.hash, found
 
 
 def _windows_of(bitmap: np.ndarray | None):
-    """Rows (id, place, window, slots, words) of all texts, or only of windows that may be in the bitmap."""
+    """Rows (id, place, window, slots, words, names) of all texts, or only of windows that may be in the bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in groups(batch, 1):
-                text, first, hashes, values, slot = template_windows(part.column(1))
-                if bitmap is not None:
-                    found = in_bitmap(bitmap, hashes)
-                    text, first, hashes = text[found], first[found], hashes[found]
-                slots = [values[f:f + WINDOW][slot[f:f + WINDOW]].view(np.int64) for f in first]
-                # Only items need their other words; documents have the same ones where they match.
-                plain = [values[f:f + WINDOW][~slot[f:f + WINDOW]].view(np.int64) if bitmap is None else None for f in first]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(text)), pa.array(first.astype(np.int64)),
-                     pa.array(hashes.view(np.int64)), pa.array(slots, pa.list_(pa.int64())),
-                     pa.array(plain, pa.list_(pa.int64()))],
-                    ["id", "place", "window", "slots", "words"])
+                values, templates = template_windows(part.column(1))
+                for names, (text, first, hashes, slot) in zip((True, False), templates):
+                    if bitmap is not None:
+                        found = in_bitmap(bitmap, hashes)
+                        text, first, hashes = text[found], first[found], hashes[found]
+                    slots = [values[f:f + WINDOW][slot[f:f + WINDOW]].view(np.int64) for f in first]
+                    # Only items need their other words; documents have the same ones where they match.
+                    plain = [values[f:f + WINDOW][~slot[f:f + WINDOW]].view(np.int64) if bitmap is None else None for f in first]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(text)), pa.array(first.astype(np.int64)),
+                         pa.array(hashes.view(np.int64)), pa.array(slots, pa.list_(pa.int64())),
+                         pa.array(plain, pa.list_(pa.int64())), pa.array(np.full(len(first), names))],
+                        ["id", "place", "window", "slots", "words", "names"])
     return run
 
 
 def _template_rows(table: DataFrame, id_col: str, text_col: str, bitmap: np.ndarray | None = None) -> DataFrame:
     texts = table.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(_windows_of(bitmap), "id long, place long, window long, slots array<long>, words array<long>")
+    return texts.mapInArrow(_windows_of(bitmap), "id long, place long, window long, slots array<long>, words array<long>, names boolean")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -104,9 +124,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     nothing, repeated rows count once, and other columns are ignored.
     """
     items = cut_lineage(_template_rows(benchmark, item_col, text_col).withColumnRenamed("id", "item"), "templates")
-    sizes = items.groupBy("item").agg(F.count_distinct("place").alias("windows"))
+    # An item's size is that of its first template; the second one only adds ways to match the same places.
+    usual = items.where("names")
+    items = items.join(usual.select("item", "place").distinct(), ["item", "place"], "left_semi")
+    sizes = usual.groupBy("item").agg(F.count_distinct("place").alias("windows"))
     known = items.select("item", F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "words")
-    found = _template_rows(docs, id_col, text_col, build_bitmap(items, F.col("window"))).drop("words").join(known, "window")
+    found = _template_rows(docs, id_col, text_col, build_bitmap(items, F.col("window"))).drop("words", "names").join(known, "window")
     # In one occurrence of an item, all windows are equally far from their place in the item.
     pairs = F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("now"))
     one = (found.groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
