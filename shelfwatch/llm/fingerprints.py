@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from shelfwatch.session import cut_lineage
 
 BAND = (math.log(10), math.log(1000))
-"""Inverse document frequency of lexicon words. The upper bound also limits the lexicon to 1000 times the words of a mean text."""
-PARTS = {2: 12, 4: 12, 6: 10, 8: 7, 10: 6}
-"""Lexicon parts by density: ``PARTS[b]`` of them each hold one word in ``2 ** b``."""
+"""Inverse document frequency of lexicon words. A word of the lexicon is in one text of a thousand at least, so the
+lexicon has at most a thousand times as many words as a mean text has, whatever the size of the corpus."""
+PARTS = {2: 4, 4: 8, 6: 12, 8: 12, 10: 12}
+"""Lexicon parts by density: ``PARTS[b]`` of them each hold one word in ``2 ** b``, chosen by bits of the word's hash."""
 WIDTH = 4
 EMPTY = "002A"
 """Spark's hash of an empty list, which stands for parts without a word of the text."""
@@ -56,10 +57,15 @@ def fingerprint_texts(docs: DataFrame, lexicon: DataFrame, id_col: str = "doc_id
     others = [c for c in docs.columns if c.lower() not in (text_col.lower(), id_col.lower(), "fingerprint")]
     texts = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("_text"), F.struct(*others).alias("_row") if others else F.lit(None).alias("_row"),
                         text.alias("text"))
-    found = _terms(texts.where("_id is not null"), "_id", "_text").join(lexicon, "term").groupBy("_id", "_text").agg(F.array_sort(F.collect_set("term")).alias("terms"))
-    parts = F.array(*[F.struct(F.lit(bits * k).alias("at"), F.lit((1 << bits) - 1).alias("mask")) for bits, n in PARTS.items() for k in range(n)])
-    hashes = F.transform(parts, lambda p: F.xxhash64(F.filter("terms", lambda t: F.call_function("shiftright", t, p["at"]).bitwiseAND(p["mask"]) == 0)))
-    joined = F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.bitwiseAND((1 << 4 * WIDTH) - 1)), WIDTH, "0")), "")
+    found = _terms(texts.where("_id is not null"), "_id", "_text").join(F.broadcast(lexicon), "term").groupBy("_id", "_text").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    hashes, at = [], 0
+    for bits, n in PARTS.items():
+        part = f"shiftrightunsigned(t, {at}) & {(1 << bits) - 1}"
+        # Few words are in any of the sparse parts, so those are picked out first.
+        found = found.withColumn(f"in_{bits}", F.expr(f"filter(terms, t -> {part} < {n})"))
+        hashes += [F.expr(f"xxhash64(filter(in_{bits}, t -> {part} = {k}))") for k in range(n)]
+        at += bits
+    joined = F.array_join(F.transform(F.array(*hashes), lambda h: F.lpad(F.hex(h.bitwiseAND((1 << 4 * WIDTH) - 1)), WIDTH, "0")), "")
     of_words = found.select("_id", "_text", F.nullif(joined, F.lit(EMPTY * (_LENGTH // WIDTH))).alias("words"))
     of_text = F.rpad(F.hex("_text"), _LENGTH, "0123456789ABCDEF")
     result = texts.drop("text").join(of_words, ["_id", "_text"], "left")
