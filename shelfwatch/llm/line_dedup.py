@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from shelfwatch.session import cut_lineage
 
 
-NEAR_COPY = 0.8
-"""Share of a page's text in lines of other pages from which it counts as a near copy."""
-
-
 def drop_site_boilerplate(pages: DataFrame, id_col: str = "doc_id", site_col: str = "source", text_col: str = "text",
                           max_share: float = 0.05, min_pages: int = 5) -> DataFrame:
     """Return ``pages`` without boilerplate lines, and with their number as ``dropped_lines``.
@@ -19,11 +15,13 @@ def drop_site_boilerplate(pages: DataFrame, id_col: str = "doc_id", site_col: st
     A line is boilerplate on its site if at least ``min_pages`` pages and more
     than ``max_share`` of the site's pages have it. Spaces around a line don't
     count, blank lines are never dropped, and copies of a page count once. So do
-    near copies: a page with ``NEAR_COPY`` of its text in lines that ``min_pages``
-    pages share is represented by the rarest of these lines, which its near copies
-    have too. An article that was copied often thus keeps its text, and pages that
-    hold little besides a menu don't make the menu boilerplate; other pages do. A page
-    that consists of boilerplate alone stays as it is: whether to keep it is a
+    near copies, or an article that was copied often would lose its text. What tells
+    them from other pages is the lines that they don't share: in a near copy each of them is an edit,
+    as most pages with the same lines before and after it have one common line
+    there. A page with a line of its own anywhere else counts in full,
+    however much menu or footer surrounds it. Near copies are represented
+    by the rarest line that they share. A page that
+    consists of boilerplate alone stays as it is: whether to keep it is a
     question for whole documents. Pages without a site form a site of their own.
     Null and empty texts come back unchanged; repeated rows get equal results. A
     column ``dropped_lines`` of the input is replaced.
@@ -41,27 +39,30 @@ def drop_site_boilerplate(pages: DataFrame, id_col: str = "doc_id", site_col: st
     def line_key(line: Column) -> Column:
         return F.xxhash64("site", trimmed(line))
 
-    shared = cut_lineage(keyed.select("site", "content", F.explode("lines").alias("line")).where(trimmed(F.col("line")) != "")
-                         .select("content", line_key(F.col("line")).alias("line")).distinct()
-                         .groupBy("line").agg(F.count("*").alias("having")).where(F.col("having") >= min_pages), "shared-lines")
-    size = F.length(F.array_join(F.array_distinct(F.transform("lines", trimmed)), ""))
-    # The size has a step of its own: beside posexplode it would be computed for each line.
-    places = cut_lineage(keyed.select("page", "content", "site", size.alias("size"), "lines")
-                         .select("page", "content", "site", "size", F.posexplode("lines").alias("at", "text"))
-                         .where(trimmed(F.col("text")) != "")
-                         .select("page", "content", "site", "size", "at", line_key(F.col("text")).alias("line"),
-                                 F.length(trimmed(F.col("text"))).alias("length")).join(shared, "line"), "shared-places")
+    numbered = F.transform("lines", lambda line, at: F.struct(at.alias("at"), F.when(trimmed(line) != "", line_key(line)).alias("line")))
+    items = keyed.select("page", "site", "content", F.filter(numbered, lambda x: x["line"].isNotNull()).alias("items"))
+    beside = F.transform("items", lambda x, k: F.struct(
+        x["at"].alias("at"), x["line"].alias("line"), F.coalesce(F.get("items", k - 1)["line"], F.lit(0)).alias("before"),
+        F.coalesce(F.get("items", k + 1)["line"], F.lit(0)).alias("after")))
+    places = cut_lineage(items.select("page", "site", "content", F.explode(beside).alias("place")).select("page", "site", "content", "place.*"), "line-places")
 
-    common = F.aggregate("shared", F.lit(0).cast("long"), lambda total, line: total + line["length"])
-    rarest = F.xxhash64(F.array_min("shared")["line"])
-    counted = (places.select("site", "content", "size", F.struct("having", "line", "length").alias("one")).distinct()
-               .groupBy("site", "content", "size").agg(F.collect_list("one").alias("shared"))
-               .select("site", "shared", F.when(common >= F.col("size") * NEAR_COPY, rarest).otherwise(F.col("content")).alias("as")))
-    fewer = counted.groupBy("site").agg((F.count("*") - F.count_distinct("as")).alias("fewer"))
+    once = places.select("site", "content", "at", "before", "line", "after").distinct()
+    having = once.select("content", "line").distinct().groupBy("line").agg(F.count("*").alias("having"))
+    shared = cut_lineage(having.where(F.col("having") >= min_pages), "shared-lines")
+    # A place is settled if most pages have the same line there.
+    spot = [F.xxhash64("site", "before", "after").alias("spot")]
+    fills = once.groupBy(*spot, "line").agg(F.count("*").alias("n")).groupBy("spot").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
+    settled = fills.where((F.col("most") >= min_pages) & (F.col("most") * 2 > F.col("all"))).select("spot")
+    own = once.join(shared, "line", "left_anti").select("site", "content", *spot)
+    full = own.join(settled, "spot", "left_anti").select("site", "content").distinct().withColumn("full", F.lit(True))
+    counted = (once.select("site", "content", "line").distinct().join(shared, "line").join(full, ["site", "content"], "left"))
+    near = counted.where("full is null").groupBy("site", "content").agg(F.min(F.struct("having", "line")).alias("rarest"))
+    counted = cut_lineage(counted.join(near, ["site", "content"], "left").select(
+        "site", "content", "line", F.coalesce("rarest.line", "content").alias("as")), "counted-lines")
+    fewer = counted.groupBy("site").agg((F.count_distinct("content") - F.count_distinct("as")).alias("fewer"))
     totals = (keyed.where("lines is not null").select("site", "content").distinct().groupBy("site").agg(F.count("*").alias("total"))
               .join(fewer, "site").select("site", (F.col("total") - F.col("fewer")).alias("total")))
-    boilerplate = cut_lineage(counted.select("site", "as", F.explode("shared.line").alias("line"))
-                              .groupBy("site", "line").agg(F.count_distinct("as").alias("having"))
+    boilerplate = cut_lineage(counted.groupBy("site", "line").agg(F.count_distinct("as").alias("having"))
                               .where(F.col("having") >= min_pages).join(totals, "site")
                               .where(F.col("having") > F.col("total") * max_share).select("line"), "boilerplate")
 
