@@ -7,7 +7,6 @@ pieces in a row, and a piece that came up before is looked up.
 
 from __future__ import annotations
 
-import base64
 import os
 import re
 from collections.abc import Callable
@@ -20,8 +19,7 @@ from shelfwatch.llm.words import among, byte_values, hash_runs, utf8
 
 REMEMBERED = 3_000_000
 """Pieces that a Python process remembers; beyond that it starts anew."""
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_RARE_SPACES = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+RARE_SPACES = (rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _SPACE, _PLAIN, _END = (np.isin(np.arange(256), list(c)) for c in (
     b" \t\n\x0b\x0c\r", b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", b".,"))
 
@@ -43,10 +41,14 @@ def pieces(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Ids of texts by ``encode``, a function from a list of strings to lists of ids."""
+    """Ids of texts by ``encode``, a function from a list of strings to lists of ids.
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], fold_case: bool = False):
-        self.encode, self.values = encode, byte_values(b"", fold_case)
+    Texts that hold one of the tokenizer's ``added`` tokens, or rare white space, are encoded whole.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], fold_case: bool = False, added: list[str] = ()):
+        self.encode, self.values, self.exact = encode, byte_values(b"", fold_case), byte_values(b"", False)
+        self.special = re.compile(b"|".join([RARE_SPACES, *(re.escape(token.encode()) for token in added)]))
         self._forget()
 
     def _forget(self) -> None:
@@ -73,11 +75,15 @@ class Encoder:
             self._forget()
         start = pieces(data, at)
         raw = data.tobytes()
-        if odd := {int(np.searchsorted(at, m.start(), "right")) - 1 for m in _RARE_SPACES.finditer(raw)}:
+        if odd := {int(np.searchsorted(at, m.start(), "right")) - 1 for m in self.special.finditer(raw)}:
             inside = np.isin(np.searchsorted(at, start, "right") - 1, list(odd))  # such texts are one piece each
             start = np.union1d(start[~inside], at[list(odd)])
         end = np.append(start[1:], len(data))
-        hashes, first, which = np.unique(hash_runs(data, start, end, self.values), return_index=True, return_inverse=True)
+        hashes = hash_runs(data, start, end, self.values)
+        if odd:  # added tokens depend on case, so these texts have hashes of their own
+            whole = np.searchsorted(start, at[list(odd)])
+            hashes[whole] = ~hash_runs(data, start, end, self.exact)[whole]
+        hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(new := np.flatnonzero(~among(hashes, self.known))):
             self._learn(hashes[new], [raw[start[i]:end[i]].decode() for i in first[new]])
         found = np.searchsorted(self.known, hashes)[which]
@@ -89,19 +95,9 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def tokenizer_encoder(path: str, fold_case: bool) -> Encoder:
-    """Encoder of a file of the tokenizers library, kept by each Python process. Strings of special tokens are plain text."""
+    """Encoder of a file of the tokenizers library, kept by each Python process. ``fold_case``: it reads A-Z as a-z."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return Encoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], fold_case)
-
-
-@lru_cache(maxsize=2)
-def rank_encoder(path: str) -> Encoder:
-    """Encoder of a file of byte-pair ranks, kept by each Python process."""
-    import tiktoken
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return Encoder(lambda texts: [encoding.encode_ordinary(t) for t in texts])
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return Encoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], fold_case, added)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.decontaminate import find_benchmark_items
-from shelfwatch.llm.encoding import rank_encoder, tokenizer_encoder
+from shelfwatch.llm.encoding import tokenizer_encoder
 from shelfwatch.llm.line_dedup import drop_site_boilerplate
 from shelfwatch.llm.ngram_join import ngram_jaccard_join
 from shelfwatch.llm.packing import pack, tokenized_pieces
@@ -66,8 +66,8 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = tokenized_pieces(_table(spark, tables, "documents"), partial(rank_encoder, vocabulary), 2, 1024)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = tokenized_pieces(_table(spark, tables, "documents"), partial(tokenizer_encoder, vocabulary, False), 2, 1024)
     return pack(pieces.select("doc_id", F.col("piece").cast("int").alias("piece"), "start", "length",
                               F.crc32("ids").alias("ids_crc32")), 1024)
 

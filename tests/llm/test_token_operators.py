@@ -9,15 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwatch.llm.encoding import rank_encoder, tokenizer_encoder
+from shelfwatch.llm.encoding import tokenizer_encoder
 from shelfwatch.llm.license_scan import scan_licenses
 from shelfwatch.llm.packing import pack, plan_bins, tokenized_pieces
 from shelfwatch.llm.token_files import read_token_files, write_token_files
 from shelfwatch.llm.url_filter import judge_addresses, segment_names
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
-RANKS, BYTES, WORDS = (os.path.join(VOCABULARIES, f) for f in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json"))
-PARTS = ["a", "Bc", "'s", "é", "×", ".", ",", " ", "  ", "\n", "\t", "\xa0", "\u3000", "12", "İ", "Σ", "\u0301", "<|endoftext|>", "-", "\x1c", "日本"]
+BYTES, WORDS = (os.path.join(VOCABULARIES, f) for f in ("byte_bpe_50k.json", "word_bpe_49k.json"))
+PARTS = ["a", "Bc", "'s", "é", "×", ".", ",", " ", "  ", "\n", "\t", "\xa0", "\u3000", "12", "İ", "Σ", "\u0301", "<|endoftext|>", "<|EndOfText|>", "<|startoftext|>", "-", "\x1c", "日本"]
 
 
 def _texts(n, seed=1):
@@ -28,11 +28,10 @@ def _texts(n, seed=1):
 def _whole(path, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
-@pytest.mark.parametrize("encoder, path", [(partial(rank_encoder, RANKS), BYTES), (partial(tokenizer_encoder, WORDS, True), WORDS)])
+@pytest.mark.parametrize("encoder, path", [(partial(tokenizer_encoder, BYTES, False), BYTES), (partial(tokenizer_encoder, WORDS, True), WORDS)])
 def test_pieces_encode_like_whole_texts(encoder, path):
     texts = _texts(3000)
     for _ in range(2):  # the second time from memory
@@ -44,7 +43,7 @@ def test_packing_places_every_token_once(spark):
     texts = _texts(200) + ["x y z " * 5]
     rows = list(enumerate(texts)) + [(0, texts[0])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as piece").repartition(5)
-    placed = pack(tokenized_pieces(docs, partial(rank_encoder, RANKS), 2, 64), 64).collect()
+    placed = pack(tokenized_pieces(docs, partial(tokenizer_encoder, BYTES, False), 2, 64), 64).collect()
     whole = {i: ids + [2] for i, ids in enumerate(_whole(BYTES, texts))}
     assert sum(p.length for p in placed) == sum(len(whole[i]) for i, _ in rows)
     bins = {}
@@ -59,7 +58,7 @@ def test_packing_places_every_token_once(spark):
             end += length
         assert end <= 64
     assert len(bins) <= 1.05 * sum(p.length for p in placed) / 64 + 1
-    assert pack(tokenized_pieces(docs.limit(0), partial(rank_encoder, RANKS), 2, 64), 64).count() == 0
+    assert pack(tokenized_pieces(docs.limit(0), partial(tokenizer_encoder, BYTES, False), 2, 64), 64).count() == 0
 
 
 def test_two_items_replace_the_smallest():
