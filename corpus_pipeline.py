@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.decontaminate import find_benchmark_items
-from shelfwatch.llm.encoding import rank_encoder
+from shelfwatch.llm.encoding import tokenizer_encoder
 from shelfwatch.llm.line_dedup import drop_site_boilerplate
 from shelfwatch.llm.ngram_join import ngram_jaccard_join
 from shelfwatch.llm.packing import pack, tokenized_pieces
@@ -47,8 +47,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Pieces of documents with their token ids and their places in sequences of 1024 tokens."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(tokenized_pieces(docs, partial(rank_encoder, vocabulary), 2, 1024), 1024)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack(tokenized_pieces(docs, partial(tokenizer_encoder, vocabulary, False), 2, 1024), 1024)
 
 
 STAGES = [
