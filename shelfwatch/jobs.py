@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import classify as C
 from shelfwatch.functions import quantities as Q
 from shelfwatch.operators import admission as A
+from shelfwatch.operators import competition as CO
 from shelfwatch.operators import extract as X
 from shelfwatch.operators import history as H
 from shelfwatch.operators import listings as L
@@ -24,6 +25,7 @@ from shelfwatch.operators import market as MK
 from shelfwatch.operators import prices as P
 from shelfwatch.operators import reports as R
 from shelfwatch.plans import capture as CAP
+from shelfwatch.plans import changes as CH
 from shelfwatch.plans import export as EX
 from shelfwatch.plans import ingest as ING
 from shelfwatch.plans import merge as M
@@ -273,6 +275,18 @@ def pack_size_saving(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MK.pack_size_saving(_history(spark, tables_dir))
 
 
+def product_matches(spark: SparkSession, tables_dir: str, min_similarity: float = 0.85) -> DataFrame:
+    return CO.product_matches(_history(spark, tables_dir), min_similarity)
+
+
+def price_leadership(spark: SparkSession, tables_dir: str, max_days: int = 14) -> DataFrame:
+    return CO.price_leadership(_history(spark, tables_dir), TB.read_retailers(spark, tables_dir), max_days)
+
+
+def price_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CO.price_levels(_history(spark, tables_dir), TB.read_retailers(spark, tables_dir))
+
+
 def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.approx_distinct_products(_history(spark, tables_dir))
 
@@ -327,3 +341,14 @@ def export_cube_document(spark: SparkSession, tables_dir: str, out_dir: str | No
 def current_prices_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge newly loaded history rows into a current-price table (new table unless given)."""
     return M.merge_history(spark, _history(spark, tables_dir), table_dir or new_work_dir(spark, "current-prices"))
+
+
+def history_changes(spark: SparkSession, tables_dir: str, feed_dir: str | None = None, table_dir: str | None = None) -> DataFrame:
+    """What the recaptured pages change in the history; a current-price table follows the changes."""
+    history = _history(spark, tables_dir)
+    observations = CAP.scrape_observations(TB.read_recaptures(spark, tables_dir), TB.read_retailers(spark, tables_dir))
+    table = M.CurrentPriceTable(spark, table_dir or new_work_dir(spark, "current-prices"))
+    if table.progress() is None:
+        table.merge(history)
+    feed = CH.follow_recaptures(spark, history, observations, feed_dir or new_work_dir(spark, "history-changes"), table)
+    return feed.select(*CH.CHANGE_COLUMNS)

@@ -28,6 +28,11 @@ def read_page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(S.PAGE_CAPTURES_SCHEMA).parquet(table_path(tables_dir, "page_captures"))
 
 
+def read_recaptures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages captured again to correct runs that the history holds."""
+    return spark.read.schema(S.PAGE_CAPTURES_SCHEMA).parquet(table_path(tables_dir, "recaptures"))
+
+
 def read_feed_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(S.FEED_CARDS_SCHEMA).parquet(table_path(tables_dir, "feed_cards"))
 

@@ -77,7 +77,20 @@ def test_dashboard_figures(history):
     trend = P.price_trend(history, sort=False)
     c = R.trend_coverage(trend).first()
     assert (c.days, c.ready, c.min_base_price, c.max_base_price) == (2, True, 0.0, 4.2)
-    assert R.trend_series(trend).count() == 5
+    day1, day2 = dt.date(2026, 6, 1), dt.date(2026, 6, 2)
+    series = {r.label: ([tuple(p) for p in r.points], r.n_points) for r in R.trend_series(trend).collect()}
+    assert series == {"Original 2 L": ([(day1, 4.0), (day2, 4.2)], 2), "Zero Sugar 2 L": ([(day2, 4.2)], 1),
+                      "Original 500 ml": ([(day2, 2.2)], 1), "Zero Sugar 500 ml": ([(day1, 2.0), (day2, 0.0)], 2),
+                      "Diet Coke 500 ml": ([(day2, 1.9)], 1)}
+    assert R.trend_series(trend.where("date = date'2026-06-02'")).count() == 0
+
+
+def test_series_of_multipacks_and_equal_days(spark):
+    rows = [(2, "330 ml", 12, 9.0), (1, "330 ml", 12, 8.0), (2, "330 ml", 12, 7.0), (1, "2 L", 1, 2.0)]
+    trend = spark.createDataFrame([(dt.date(2026, 6, d), "Original", pack, n, price) for d, pack, n, price in rows],
+                                  "date date, variant string, pack string, pack_count int, base_price double")
+    assert {r.label: [(p.date.day, p.base_price) for p in r.points] for r in R.trend_series(trend).collect()} == {
+        "Original 12×330 ml": [(1, 8.0), (2, 7.0), (2, 9.0)], "Original 2 L": [(1, 2.0)]}
 
 
 def test_spread_by_day_matches_spread_of_each_prefix(spark, history):
