@@ -62,7 +62,8 @@ def byte_values(separators: bytes, fold_case: bool) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2 ** bits`` powers of the base of polynomial hashes, and their inverses."""
     def table(base: int) -> np.ndarray:
         steps = np.full(1 << bits, base, np.uint64)
         steps[0] = 1
@@ -105,7 +106,7 @@ def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.n
     while k < len(start):
         stop = max(k + 1, int(np.searchsorted(start, start[k] + _PIECE)))
         span, local = data[start[k]:end[stop - 1]], start[k:stop] - start[k]
-        power, inverse = _powers(max(20, int(len(span)).bit_length()))
+        power, inverse = powers(max(20, int(len(span)).bit_length()))
         hashes[k:stop] = np.add.reduceat(values[span] * power[:len(span)], local) * inverse[local]
         k = stop
     return mix(hashes + (end - start).astype(np.uint64))
