@@ -163,8 +163,8 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(list(totals[passed]), pa.list_(pa.int64()))], ["quality", "n_words", "totals"])
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, max_good_loss: float = 0.005) -> DataFrame:
-    """Return (doc_id, counts, base_failed, score, kept) for every row of ``docs``.
+def judge_quality(docs: DataFrame, labels: DataFrame, max_good_loss: float = 0.005, row_col: str = "doc_id") -> DataFrame:
+    """Return (row_col, counts, base_failed, score, kept) for every row of ``docs``, where labels go by doc_id.
 
     The plain rules reject texts of fewer than ``MIN_WORDS`` words, null ones
     included, and texts in which more than ``MAX_REPEAT_PERCENT`` of the words are
@@ -183,7 +183,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_good_loss: float = 0.0
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).cast(pa.int64()), *map(pa.array, counts.T.astype(np.int64)), pa.array(failed),
                      pa.array(score), pa.array(~failed & ~unusual)],
-                    ["doc_id", *COUNTS, "base_failed", "score", "kept"])
+                    [row_col, *COUNTS, "base_failed", "score", "kept"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, score double, kept boolean")
+    return docs.select(row_col, "text").mapInArrow(
+        run, f"{row_col} long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, score double, kept boolean")
