@@ -22,31 +22,57 @@ from shelfwatch.llm.quality import judge_quality
 from shelfwatch.session import cut_lineage
 
 
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add a number that tells rows apart, also those without an id; repeated rows share theirs."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that pass the quality rules and are not unusual by their statistics."""
-    judged = judge_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return docs.join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that pass the quality rules and are not unusual by their statistics.
+
+    Texts without ten words go, null ones included. Repeated rows share one fate.
+    """
+    rows = _numbered(docs)
+    judged = judge_quality(rows, spark.read.parquet(f"{tables}/labels.parquet"), row_col=ROW)
+    return rows.join(judged.where("not kept").select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The same documents without the boilerplate lines of their site."""
+    """The same rows without the boilerplate lines of their site; null texts stay null."""
     return drop_site_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    rest = ngram_jaccard_join(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(rest, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates, and one of each repeated row.
+
+    A document without an id stays only if no other one of its group has an id.
+    Texts without words have no near-duplicates.
+    """
+    rows = _numbered(docs)
+    groups = ngram_jaccard_join(rows, ROW).select(ROW, "component_id").distinct()
+    ids = rows.groupBy(ROW).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    members = cut_lineage(groups.join(ids, ROW), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
+    rest = members.join(first.select(f"first.{ROW}"), ROW, "left_anti").select(ROW)
+    kept = rows.join(rest, ROW, "left_anti")
+    repeated = members.where("copies > 1").select(ROW)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, ROW, "left_anti").unionByName(kept.join(repeated, ROW, "left_semi").dropDuplicates([ROW]))
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark question."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark question; null and empty texts hold none."""
+    rows = _numbered(docs)
+    found = find_benchmark_items(rows, spark.read.parquet(f"{tables}/benchmark.parquet"), ROW)
+    return rows.join(found.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pieces of documents with their token ids and their places in sequences of 1024 tokens."""
+    """Pieces of documents with their token ids and their places in sequences of 1024 tokens; a null text is an end token alone."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack(tokenized_pieces(docs, partial(tokenizer_encoder, vocabulary, False), 2, 1024), 1024)
 
