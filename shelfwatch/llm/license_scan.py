@@ -73,22 +73,24 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     rows = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
     plain = rows.where(F.rlike("text", F.lit(NOTICE))).select("path", F.regexp_replace("text", COMMENT, "").alias("text"))
     units = F.array_union(F.split("text", "\n"), F.split("text", r"\n{2,}|\n(?=\d{1,2}[.)] )"))
-    notices = cut_lineage(plain.select("path", F.explode(F.filter(units, lambda unit: F.rlike(unit, F.lit(NOTICE)))).alias("line")).distinct(), "notices")
-    lines = notices.select("line").distinct()
-    known = spark.createDataFrame([(name, text) for name, texts in templates.items() for text in texts], "license string, line string")
+    found = plain.select("path", F.explode(F.filter(units, lambda unit: F.rlike(unit, F.lit(NOTICE)))).alias("text"))
+    # From here on a hash stands for a notice, as a paragraph may be as long as its text.
+    notices = cut_lineage(found.select("path", F.xxhash64("text").alias("line"), "text"), "notices")
+    known = spark.createDataFrame([(name, text) for name, texts in templates.items() for text in texts], "license string, text string")
+    known = known.withColumn("line", F.xxhash64("text"))
     # Term frequencies in documents weigh each distinct line once, so that hot notices do not make all terms common.
-    every = lines.union(known.select("line")).distinct()
-    terms = every.select("line", _terms("line")).groupBy("line", "term").agg(F.count("*").alias("tf"))
+    every = cut_lineage(notices.select("line", "text").union(known.select("line", "text")).dropDuplicates(["line"]), "distinct-notices")
+    terms = every.select("line", _terms("text")).groupBy("line", "term").agg(F.count("*").alias("tf"))
     n_lines = every.count()
     idf = terms.groupBy("term").agg((F.log((F.lit(n_lines) + 1) / (F.count("*") + 1)) + 1).alias("idf"))
     weights = cut_lineage(terms.join(idf, "term").select("line", "term", (F.col("tf") * F.col("idf")).alias("w")), "terms")
     norms = weights.groupBy("line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    target = (known.withColumnRenamed("line", "template").join(weights.withColumnRenamed("line", "template"), "template")
+    target = (known.drop("text").withColumnRenamed("line", "template").join(weights.withColumnRenamed("line", "template"), "template")
               .join(norms.withColumnRenamed("line", "template"), "template").select("license", "template", "term", (F.col("w") / F.col("norm")).alias("v")))
     cosines = (weights.join(F.broadcast(target), "term").groupBy("line", "license", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
                .join(norms, "line").select("line", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("cosine"))
                .where(F.col("cosine") >= min_cosine))
-    named = (notices.withColumn("license", F.nullif(F.regexp_extract("line", SPDX, 1), F.lit(""))).where("license is not null")
+    named = (notices.withColumn("license", F.nullif(F.regexp_extract("text", SPDX, 1), F.lit(""))).where("license is not null")
              .select("path", F.lit(len(SHARED_WORDING) + 1).alias("rank"), F.lit(1.0).alias("cosine"), "license"))
     rank = F.lit(len(SHARED_WORDING))
     for place, name in enumerate(SHARED_WORDING):
