@@ -15,7 +15,7 @@ from shelfwatch.llm.ngram_join import ngram_jaccard_join
 from shelfwatch.llm.packing import pack, tokenized_pieces
 from shelfwatch.llm.quality import judge_quality
 from shelfwatch.llm.secrets import secret_report
-from shelfwatch.llm.token_counts import count_tokens, load_pieces
+from shelfwatch.llm.token_counts import count_tokens, estimate_pieces
 from shelfwatch.llm.token_files import read_token_files, write_token_files
 from shelfwatch.llm.url_filter import judge_addresses
 from shelfwatch.session import new_work_dir
@@ -52,16 +52,14 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Words and tokens of every document."""
-    pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return count_tokens(_table(spark, tables, "documents"), pieces)
+    """Words and tokens of every document, by the piece frequencies of all documents."""
+    docs = _table(spark, tables, "documents")
+    return count_tokens(docs, estimate_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether to keep each page, by its address. A page is bad if its document was labelled poor or toxic."""
-    labels = _table(spark, tables, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return judge_addresses(_table(spark, tables, "pages"), labels.where("page_id is not null and bad is not null"))
+    """Whether to keep each page, by its address."""
+    return judge_addresses(_table(spark, tables, "pages"))
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

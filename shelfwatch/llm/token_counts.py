@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,49 @@ WORD_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
 
-def load_pieces(path: str) -> dict[str, float]:
-    """Pieces of a sentencepiece model with log-probabilities by Zipf's law from their rank."""
+def estimate_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> dict[str, float]:
+    """Log-probability of every piece of a sentencepiece vocabulary, by its use in all texts of ``docs``.
+
+    Each word is split by the model's own merges and its pieces are counted, one
+    extra for each piece, so that unused ones stay possible. Control and byte
+    pieces are left out. Null and empty texts have no pieces.
+    """
     from sentencepiece import SentencePieceProcessor
-    model = SentencePieceProcessor(model_file=path)
+    with open(model_path, "rb") as file:
+        content = file.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = SentencePieceProcessor(model_proto=content)
+        used, tally = np.zeros(model.vocab_size()), Counter()
+
+        def settle() -> None:
+            words = iter(tally)
+            while some := list(islice(words, 10_000)):
+                ids = model.encode(some, num_threads=1)
+                times = np.repeat([tally[w] for w in some], [len(i) for i in ids])
+                used[:] += np.bincount(np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times, len(used))
+            tally.clear()
+
+        for batch in batches:
+            for part in groups(batch, 0):
+                data, at = utf8(part.column(0))
+                words = tokens(data, at)
+                _, first, times = np.unique(words.hash, return_index=True, return_counts=True)
+                raw = data.tobytes()
+                for i, n in zip(first, times.tolist()):
+                    tally[raw[words.start[i]:words.end[i]].decode()] += n
+                if len(tally) > REMEMBERED:
+                    settle()
+        settle()
+        found = np.flatnonzero(used)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(used[found].astype(np.int64))], ["piece", "n"])
+
+    counts = docs.select(text_col).mapInArrow(run, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    used = {row.piece: row.n for row in counts.collect()}  # at most one row for each piece of the vocabulary
+    model = SentencePieceProcessor(model_proto=content)
     plain = [i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    ranked = sorted(plain, key=lambda i: (-model.get_score(i), i))
-    return {model.id_to_piece(i): -math.log(rank + 1) for rank, i in enumerate(ranked, 1)}
+    total = sum(used.get(i, 0) + 1 for i in plain)
+    return {model.id_to_piece(i): math.log((used.get(i, 0) + 1) / total) for i in plain}
 
 
 def count_pieces(words: Iterable[str], pieces: dict[str, float]) -> Iterator[int]:

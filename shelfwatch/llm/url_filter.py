@@ -13,7 +13,8 @@ from shelfwatch.session import cut_lineage
 
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
          ("com/de/", "block")]
-LONGEST_WORD = 24
+LONGEST_WORD = 63
+"""Letters in a word; no part of a host name between two dots can be longer."""
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -70,13 +71,14 @@ def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
             .mapInPandas(run, "name string, words array<string>"))
 
 
-def judge_addresses(pages: DataFrame, labels: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
+def judge_addresses(pages: DataFrame, rules: list[tuple[str, str]] = RULES, labels: DataFrame | None = None) -> DataFrame:
     """Return (page_id, host, path, rule, verdict, score) for every row of ``pages``.
 
     The longest fitting rule decides. Otherwise the verdict is that of multinomial
-    naive Bayes on the words of host and path, fitted on all pages that have a
-    label (``bad`` true or false in ``labels``, by page_id): ``block`` if the score,
-    the log-odds of a bad page, is positive. Names in hosts are split into words
+    naive Bayes on the words of host and path: ``block`` if the score, the log-odds
+    of a bad page, is positive. It is fitted on all pages that a rule decides, so
+    that it carries the rules over to hosts that they do not name, or on the pages
+    in ``labels`` (page_id, and ``bad`` true or false) if there are any. Names in hosts are split into words
     by their frequency in all page texts. Digits count as one word. Repeated rows
     get equal results, and an address without words gets the prior odds.
     """
@@ -95,15 +97,20 @@ def judge_addresses(pages: DataFrame, labels: DataFrame, rules: list[tuple[str,
     in_path = F.filter(F.split(F.regexp_replace(F.lower("path"), "[0-9]+", ".0."), r"[^\p{L}0]+"), lambda w: w != "")
     host_words = by_host.select("host", F.explode("words").alias("word"))
     path_words = addresses.select("path").distinct().select("path", F.explode(in_path).alias("word"))
-    marked = pages.join(labels.select("page_id", "bad").distinct(), "page_id")
-    seen = (marked.groupBy("host", "bad").agg(F.count("*").alias("n")).join(host_words, "host").select("word", "bad", "n")
-            .union(marked.groupBy("path", "bad").agg(F.count("*").alias("n")).join(path_words, "path")
+    if labels is None:
+        ruled = addresses.withColumn("found", matching_rule(rules)).where("found is not null")
+        marked = ruled.select("host", "path", (F.col("found.verdict") == "block").alias("bad"), "pages")
+    else:
+        marked = (pages.join(labels.select("page_id", "bad").distinct(), "page_id")
+                  .groupBy("host", "path", "bad").agg(F.count("*").alias("pages")))
+    seen = (marked.groupBy("host", "bad").agg(F.sum("pages").alias("n")).join(host_words, "host").select("word", "bad", "n")
+            .union(marked.groupBy("path", "bad").agg(F.sum("pages").alias("n")).join(path_words, "path")
                    .select("word", "bad", "n")))
     bad, good = F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)), F.sum(F.when(F.col("bad"), 0).otherwise(F.col("n")))
     model = cut_lineage(seen.groupBy("word").agg(bad.alias("bad"), good.alias("good")), "word-odds")
     sums = model.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
-    docs = marked.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
-    prior = math.log((docs[0] + 1) / (docs[1] + 1))
+    fitted = {row.bad: row.n for row in marked.groupBy("bad").agg(F.sum("pages").alias("n")).collect()}
+    prior = math.log((fitted.get(True, 0) + 1) / (fitted.get(False, 0) + 1))
     size = sums[2] + 1
     odds = model.select("word", (F.log((F.col("bad") + 1) / ((sums[0] or 0) + size))
                                  - F.log((F.col("good") + 1) / ((sums[1] or 0) + size))).alias("odds"))

@@ -94,9 +94,9 @@ def test_longest_rule_decides(spark):
             "no address": ("", "", None, "allow"), None: ("", "", None, "allow"), "": ("", "", None, "allow")}
     pages = spark.createDataFrame([(i, u, "<p>casino win</p> <b>garden</b> news") for i, u in enumerate(urls)], "page_id long, url string, html string")
     labels = spark.createDataFrame([(0, False), (1, False), (2, True)], "page_id long, bad boolean")
-    got = judge_addresses(pages, labels).orderBy("page_id").collect()
+    got = judge_addresses(pages, labels=labels).orderBy("page_id").collect()
     assert [(r.host, r.path, r.rule, r.verdict) for r in got] == list(urls.values())
-    assert judge_addresses(pages.limit(0), labels).count() == 0
+    assert judge_addresses(pages.limit(0), labels=labels).count() == 0
 
 
 def test_words_in_names_decide_where_no_rule_fits(spark):
@@ -104,13 +104,29 @@ def test_words_in_names_decide_where_no_rule_fits(spark):
     rows = [(i, f"http://{('casino' if i % 2 else 'garden') + w}.net/{i}", f"<p>casino garden {w}</p>")
             for i, w in enumerate(["win", "news", "club", "shop", "best", "home"] * 5)]
     labels = spark.createDataFrame([(i, bool(i % 2)) for i in range(20)], "page_id long, bad boolean")
-    got = judge_addresses(spark.createDataFrame(rows, "page_id long, url string, html string"), labels).collect()
+    got = judge_addresses(spark.createDataFrame(rows, "page_id long, url string, html string"), labels=labels).collect()
     assert all((r.verdict == "block") == bool(r.page_id % 2) for r in got)
     counts = spark.createDataFrame([("casino", 50), ("win", 40), ("in", 90), ("as", 90)], "word string, count long")
     names = spark.createDataFrame([("casinowin",), ("zz",)], "name string")
     assert {r.name: r.words for r in segment_names(names, counts).collect()} == {"casinowin": ["casino", "win"], "zz": ["zz"]}
 
 
+def test_rules_carry_over_to_hosts_that_they_do_not_name(spark):
+    # Made-up addresses: the rules block one section of some hosts, and the same section is bad elsewhere.
+    rng = random.Random(4)
+    name = lambda: "".join(rng.choices("abcdefgh", k=6))
+    rows = [(i, f"https://{name()}.{rng.choice(['com', 'net'])}/{'casino' if i % 3 == 0 else rng.choice(['news', 'garden'])}/{i}", "<p>x</p>")
+            for i in range(300)]
+    rows += [(rows[0][0], rows[0][1], None), (None, "https://" + "a" * 70 + ".net/casino/", "<p>" + "a" * 70 + "</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 as bad", "'x' as word")
+    rules = [("com/casino/", "block"), ("com/news/", "allow"), ("com/garden/", "allow")]
+    got = judge_addresses(pages, rules).collect()
+    held_out = [r for r in got if r.rule is None]
+    assert len(got) == len(rows) and len(held_out) > 100
+    assert all((r.verdict == "block") == r.path.startswith("/casino/") for r in held_out)
+    assert {r.verdict for r in judge_addresses(pages, []).collect()} == {"allow"}
+
+
 def test_files_take_their_own_licence_or_the_nearest_one(spark):
     rows = [("r/LICENSE", "Released under the MIT License."), ("r/a.py", "x = 1"), ("r/lib/COPYING", "Licensed under the Apache License, Version 2.0."),
             ("r/lib/deep/b.py", None), ("r/lib/c.py", "text\nLicensed under CC BY-NC 4.0.\nmore"), ("other/d.py", ""), ("e.py", "a licence to read"),
