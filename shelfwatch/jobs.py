@@ -22,6 +22,7 @@ from shelfwatch.operators import extract as X
 from shelfwatch.operators import history as H
 from shelfwatch.operators import listings as L
 from shelfwatch.operators import market as MK
+from shelfwatch.operators import patterns as PT
 from shelfwatch.operators import prices as P
 from shelfwatch.operators import reports as R
 from shelfwatch.plans import capture as CAP
@@ -30,6 +31,7 @@ from shelfwatch.plans import export as EX
 from shelfwatch.plans import ingest as ING
 from shelfwatch.plans import merge as M
 from shelfwatch.plans import storage as ST
+from shelfwatch.plans import summaries as SU
 from shelfwatch.session import new_work_dir
 from shelfwatch.sources import records as REC
 from shelfwatch.sources import tables as TB
@@ -287,6 +289,21 @@ def price_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CO.price_levels(_history(spark, tables_dir), TB.read_retailers(spark, tables_dir))
 
 
+def price_shifts(spark: SparkSession, tables_dir: str, penalty: float = 1) -> DataFrame:
+    return PT.price_shifts(_history(spark, tables_dir), penalty)
+
+
+def promotion_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PT.promotion_cycles(_history(spark, tables_dir))
+
+
+def distinct_over_range(spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Summarise the history by day in the work folder, and answer from the summaries."""
+    store = new_work_dir(spark, "product-summaries")
+    SU.add_product_summaries(_history(spark, tables_dir), store)
+    return SU.products_in_range(spark, store, start, end)
+
+
 def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.approx_distinct_products(_history(spark, tables_dir))
 

@@ -6,7 +6,7 @@ import pytest
 
 from compare import duckdb_rows, norm, same_bag, spark_rows
 from shelfwatch import jobs
-from shelfwatch.operators import admission, competition, extract, history, listings, market, prices, reports
+from shelfwatch.operators import admission, competition, extract, history, listings, market, patterns, prices, reports
 from shelfwatch.sources import tables
 
 CASES = {
@@ -43,6 +43,7 @@ CASES = {
     "pack_size_saving": (jobs.pack_size_saving, market.PACK_SIZE_SAVING_SQL),
     "price_leadership": (jobs.price_leadership, competition.PRICE_LEADERSHIP_SQL),
     "price_levels": (jobs.price_levels, competition.PRICE_LEVELS_SQL),
+    "promotion_cycles": (jobs.promotion_cycles, patterns.PROMOTION_CYCLES_SQL),
     "kpis": (jobs.kpis, reports.KPIS_SQL),
     "freshness": (jobs.freshness, reports.FRESHNESS_SQL),
     "trend_coverage": (jobs.trend_coverage, reports.TREND_COVERAGE_SQL),
