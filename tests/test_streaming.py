@@ -9,6 +9,7 @@ from compare import same_bag, spark_rows
 from shelfwatch.operators import prices as P
 from shelfwatch.plans import capture as CAP
 from shelfwatch.sources import tables as TB
+from shelfwatch.streaming import absences as SA
 from shelfwatch.streaming import capture as SC
 from shelfwatch.streaming import history as SH
 
@@ -32,6 +33,47 @@ def test_stream_latest_prices(spark, sf0001, tmp_path):
     assert_same(got, P.latest_prices(hist))
 
 
+def test_stream_latest_prices_with_restart(spark, sf0001, tmp_path):
+    hist = TB.read_history_table(spark, sf0001)
+    src, state = str(tmp_path / "arrivals"), str(tmp_path / "state")
+    for part, rows in {"a": "ingested_at >= timestamp'2026-03-01'", "b": "ingested_at < timestamp'2026-03-01'"}.items():
+        split_into_files(hist.where(rows), f"{src}/{part}", n=2)
+        got = SH.stream_latest_prices(spark, SH.file_stream(spark, f"{src}/*", hist.schema), state)
+    assert_same(got, P.latest_prices(hist))
+
+
+def absences(rows, gap_days=7):
+    """All absences from (retailer, product, day), found by looking at every product's days."""
+    seen, last = {}, {}
+    for retailer, product, day in rows:
+        seen.setdefault((retailer, product), set()).add(day)
+        last[retailer] = max(day, last.get(retailer, day))
+    found = set()
+    for (retailer, product), days in seen.items():
+        days = sorted(days)
+        for day, back in zip(days, [*days[1:], None]):
+            away = ((back or last[retailer]) - day).days
+            if away > gap_days:
+                found.add((retailer, product, day, back, away))
+    return found
+
+
+def test_absences_are_raised_and_corrected_across_restarts(spark, sf0001, tmp_path):
+    # A third of the products, thinned out so that many go missing and return.
+    hist = TB.read_history_table(spark, sf0001).where("pmod(xxhash64(product_id, run_id div 20), 3) = 0")
+    src, state = str(tmp_path / "arrivals"), str(tmp_path / "state")
+    rows, raised = [], set()
+    for part in range(3):
+        share = hist.where(f"pmod(xxhash64(run_id), 3) = {part}")
+        split_into_files(share, f"{src}/{part}", n=1)
+        got = SA.stream_absences(spark, SH.file_stream(spark, f"{src}/*", hist.schema), state)
+        rows += share.where("status = 'OK'").select("retailer", "product_id", "obs_date").collect()
+        found = [tuple(r) for r in got.collect()]
+        assert set(found) == absences(rows) and len(found) == len(set(found))
+        raised |= set(found)
+    assert raised - set(found)  # some alerts were corrected later
+
+
 def test_stream_price_trend_with_restart(spark, sf0001, tmp_path):
     hist = TB.read_history_table(spark, sf0001)
     src = str(tmp_path / "arrivals")
@@ -65,3 +107,20 @@ def test_stream_capture_refresh_and_summary(spark, sf0001, tmp_path, delivery):
     batch = CAP.scrape_observations(pages, retailers)
     assert_same(SC.captured_rows(spark, state), batch.where("status = 'OK'"))
     assert_same(SC.current_run_summary(spark, state), CAP.run_summary_of(pages, batch))
+
+
+def test_capture_stream_replaces_stored_rows_across_restarts(spark, sf0001, tmp_path):
+    pages, retailers = TB.read_page_captures(spark, sf0001), TB.read_retailers(spark, sf0001)
+    runs = [r.run_id for r in pages.select("run_id").distinct().orderBy("run_id").limit(6).collect()]
+    pages = pages.where(F.col("run_id").isin(runs))
+    src, root, history = (str(tmp_path / name) for name in ("arrivals", "state", "history"))
+    for part in (0, 1):  # each run has pages in both parts
+        split_into_files(pages.where(f"page_id % 2 = {part}"), f"{src}/{part}", n=1)
+        state = SC.run_capture_stream(spark, SC.page_stream(spark, f"{src}/*"), retailers, root, history)
+    batch = CAP.scrape_observations(pages, retailers)
+    expected = batch.where("status = 'OK'")
+    assert_same(SC.captured_rows(spark, state), expected)
+    assert_same(SC.current_run_summary(spark, state), CAP.run_summary_of(pages, batch))
+    stored = TB.read_history(spark, history)
+    keys = ["run_id", "product_id", "scraped_at", "base_price"]
+    assert_same(stored.select(*keys), expected.select(*keys))
