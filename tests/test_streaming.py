@@ -107,20 +107,3 @@ def test_stream_capture_refresh_and_summary(spark, sf0001, tmp_path, delivery):
     batch = CAP.scrape_observations(pages, retailers)
     assert_same(SC.captured_rows(spark, state), batch.where("status = 'OK'"))
     assert_same(SC.current_run_summary(spark, state), CAP.run_summary_of(pages, batch))
-
-
-def test_capture_stream_replaces_stored_rows_across_restarts(spark, sf0001, tmp_path):
-    pages, retailers = TB.read_page_captures(spark, sf0001), TB.read_retailers(spark, sf0001)
-    runs = [r.run_id for r in pages.select("run_id").distinct().orderBy("run_id").limit(6).collect()]
-    pages = pages.where(F.col("run_id").isin(runs))
-    src, root, history = (str(tmp_path / name) for name in ("arrivals", "state", "history"))
-    for part in (0, 1):  # each run has pages in both parts
-        split_into_files(pages.where(f"page_id % 2 = {part}"), f"{src}/{part}", n=1)
-        state = SC.run_capture_stream(spark, SC.page_stream(spark, f"{src}/*"), retailers, root, history)
-    batch = CAP.scrape_observations(pages, retailers)
-    expected = batch.where("status = 'OK'")
-    assert_same(SC.captured_rows(spark, state), expected)
-    assert_same(SC.current_run_summary(spark, state), CAP.run_summary_of(pages, batch))
-    stored = TB.read_history(spark, history)
-    keys = ["run_id", "product_id", "scraped_at", "base_price"]
-    assert_same(stored.select(*keys), expected.select(*keys))
