@@ -37,13 +37,17 @@ EXTRACTED_SCHEMA = T.StructType(
      T.StructField("promo", T.StringType()), T.StructField("card_url", T.StringType()),
      T.StructField("parse_error", T.StringType())])
 
+PAGES_AT_ONCE = 100
+"""Pages whose markup and cards a task holds as Python objects at a time."""
+
 _ARROW_TYPES = {"page_id": pa.int64(), "run_id": pa.int64(), "query_index": pa.int32(),
                 "card_index": pa.int32()}
 
 
 def _cards_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [f.name for f in EXTRACTED_SCHEMA.fields]
-    for batch in batches:
+    slices = (batch.slice(start, PAGES_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, PAGES_AT_ONCE))
+    for batch in slices:
         cols = {name: batch.column(name).to_pylist() for name in PAGE_PASS_THROUGH + ["html"]}
         out: dict[str, list] = {name: [] for name in names}
         for i, html in enumerate(cols["html"]):

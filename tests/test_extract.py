@@ -80,3 +80,14 @@ def test_extract_and_failures(spark):
     assert fails[2].status == "HTTP_403" and fails[2].product_id == "query:cola"
     assert fails[3].status == "PARSE_ERROR:Timeout"
     assert (fails[2].brand, fails[2].pack_count, fails[2].is_flavoured, fails[2].base_price) == ("-", 1, False, None)
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    import pyarrow as pa
+
+    from shelfwatch.operators.extract import PAGES_AT_ONCE, _cards_of_batches
+    n = 2 * PAGES_AT_ONCE + 1
+    columns = {"page_id": list(range(n)), "run_id": [1] * n, "query_index": [0] * n, "html": [PAGE] * n}
+    columns |= {c: ["x"] * n for c in ("retailer", "market", "currency", "query", "url", "scraped_at")}
+    parts = [set(part.column("page_id").to_pylist()) for part in _cards_of_batches(iter([pa.RecordBatch.from_pydict(columns)]))]
+    assert max(map(len, parts)) <= PAGES_AT_ONCE and set().union(*parts) == set(range(n))
