@@ -144,7 +144,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     """
     forms = cut_lineage(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("moved")), "roots")
     while not forms.where("moved").isEmpty():
-        ahead = forms.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        ahead = forms.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         forms = cut_lineage(forms.join(ahead, "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
     return forms.select("word", "root")
@@ -168,13 +168,14 @@ def group_spellings(docs: DataFrame, text_col: str = "text", min_length: int = 5
     words = cut_lineage(count_words(docs, text_col, min_length, min_count)
                         .mapInArrow(_keyed, "word string, n long, key long"), "vocabulary")
     maybe = words.select("word").mapInArrow(_neighbourhoods(build_bitmap(words, F.col("key"))), "word string, key long")
-    near = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "key")
+    # These tables grow with the vocabulary. Their files are several times smaller than their rows in memory, so Spark is told not to broadcast them.
+    near = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "key").hint("merge")
     pairs = (maybe.join(near, "key").where(F.levenshtein("word", "near", 1) == 1)
              .select("word", "near", "near_n").distinct())  # a very long word may meet another one twice
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
-    found = words.select("word", "n").join(pairs.groupBy("word").agg(F.count("*").alias("n_near"), best), "word", "left")
+    found = words.select("word", "n").join(pairs.groupBy("word").agg(F.count("*").alias("n_near"), best).hint("merge"), "word", "left")
     frequent = -F.col("best.less") >= F.col("n") * ratio
     found = cut_lineage(found.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(frequent, F.col("best.near")).alias("form"),
                                      F.when(frequent, -F.col("best.less")).alias("form_n")), "forms")
     roots = follow_forms(found.where("form is not null"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

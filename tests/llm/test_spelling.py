@@ -61,3 +61,8 @@ def test_neighbourhood_holds_every_edit():
     edits = [word[:i] + word[i + 1:] for i in range(7)] + [word[:i] + "ö" + word[i:] for i in range(8)] + [word[:i] + "z" + word[i + 1:] for i in range(7)]
     assert {int(word_keys([e])[0]) for e in edits} <= keys
     assert int(word_keys(["kappelabc"])[0]) not in keys
+
+
+def test_the_vocabulary_is_not_broadcast(spark):
+    docs = spark.createDataFrame([("colour colour colour color color color color color color",)], "text string")
+    assert "BroadcastHashJoin" not in group_spellings(docs)._jdf.queryExecution().toString()
