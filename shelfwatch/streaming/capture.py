@@ -10,14 +10,13 @@ all of its pages. Each micro-batch therefore:
    after a stop re-extracts only pages not yet marked, and repeated cards are
    dropped on read);
 3. re-admits every run with a page in the batch from all of that run's stored
-   pages and cards, and replaces that run's rows: in the run-rows table
-   (partitioned by ``run_id``), in the history (its ``obs_date``/``run_id``
-   partitions) and in the run-summary table.
+   pages and cards, and replaces that run's rows: in the run-rows and
+   run-summary tables, where the newest batch of a run counts, and in the history.
 
 Progress lives in the stream checkpoint and the stores, so a restart neither
-loses nor repeats work. The page and card stores are partitioned by run, so
-a micro-batch reads only the runs it touches: its cost follows the batch, not
-everything captured so far.
+loses nor repeats work. The page and card stores are partitioned by groups of
+runs, so a micro-batch reads only the groups it touches, and the number of
+files follows the batches, not the runs.
 """
 
 from __future__ import annotations
@@ -25,15 +24,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import extract as X
 from shelfwatch.plans.capture import observations_from_extracted, run_summary_of
 from shelfwatch.plans.storage import ok_history_rows, load_time, replace_stored_runs
 from shelfwatch.schema import OBSERVATION_COLUMNS, PAGE_CAPTURES_SCHEMA
+from shelfwatch.session import cut_lineage
 
 PAGE_META = [f.name for f in PAGE_CAPTURES_SCHEMA.fields if f.name != "html"]
+STORE_GROUPS = 16
+"""Groups of runs in the page and card stores."""
+
+
+def run_group() -> Column:
+    """The group of a row's run, as the partition column ``run_group``."""
+    return F.pmod(F.xxhash64(F.col("run_id").cast("long")), F.lit(STORE_GROUPS)).cast("int").alias("run_group")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -45,10 +52,10 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _stored(spark: SparkSession, path: str, runs: DataFrame) -> DataFrame:
-    """Rows of a run-partitioned store for the given runs only; other runs' folders are pruned at run time."""
-    df = spark.read.parquet(path)
-    return df.withColumn("run_id", F.col("run_id").cast("long")).join(runs, "run_id", "left_semi")
+def _stored(spark: SparkSession, path: str, runs: DataFrame, groups: list[int]) -> DataFrame:
+    """Rows of a store for the given runs only, read from the folders of their groups."""
+    df = spark.read.parquet(path).where(F.col("run_group").isin(groups)).drop("run_group")
+    return df.join(runs, "run_id", "left_semi")
 
 
 @dataclass
@@ -78,6 +85,12 @@ class CaptureState:
         return f"{self.root}/_checkpoint"
 
 
+def _add(rows: DataFrame, path: str) -> None:
+    """Append rows to a store, about one file for each group of runs."""
+    grouped = rows.withColumn("run_group", run_group()).hint("rebalance", "run_group")
+    grouped.write.mode("append").partitionBy("run_group").parquet(path)
+
+
 def process_page_batch(spark: SparkSession, batch: DataFrame, retailers: DataFrame, state: CaptureState,
                        history_path: str | None, epoch: int) -> None:
     """Handle one micro-batch of page captures (see the module notes)."""
@@ -87,25 +100,23 @@ def process_page_batch(spark: SparkSession, batch: DataFrame, retailers: DataFra
     batch.write.mode("overwrite").parquet(staged_path)
     batch = spark.read.parquet(staged_path)
     touched = batch.select("run_id").distinct()
-    if touched.limit(1).count() == 0:
+    groups = [group for group, in touched.select(run_group()).distinct().collect()]
+    if not groups:
         return
     new_pages = batch.distinct()
     stored = _read_or_none(spark, state.pages) is not None
     if stored:
-        new_pages = new_pages.join(_stored(spark, state.pages, touched).select("page_id"), "page_id", "left_anti")
+        new_pages = new_pages.join(_stored(spark, state.pages, touched, groups).select("page_id"), "page_id", "left_anti")
     new_pages.write.mode("overwrite").parquet(f"{staged_path}-new")
     new_pages = spark.read.parquet(f"{staged_path}-new")
     extracted = X.extract_with_errors(new_pages).withColumn("_epoch", F.lit(epoch))
-    extracted.write.mode("append").partitionBy("run_id").parquet(state.cards)
-    new_pages.select(*PAGE_META).write.mode("append").partitionBy("run_id").parquet(state.pages)
-    # The stores are partitioned by run, so re-admission reads only the touched
-    # runs' folders.
-    pages = _stored(spark, state.pages, touched).distinct()
-    cards = _stored(spark, state.cards, touched).drop("_epoch").distinct()
-    observations = observations_from_extracted(pages, cards, retailers)
+    _add(extracted, state.cards)
+    _add(new_pages.select(*PAGE_META), state.pages)
+    pages = _stored(spark, state.pages, touched, groups).distinct()
+    cards = _stored(spark, state.cards, touched, groups).drop("_epoch").distinct()
+    observations = cut_lineage(observations_from_extracted(pages, cards, retailers), "readmitted")
     run_rows = observations.where(F.col("status") == "OK").select(*OBSERVATION_COLUMNS, "run_id", "query_index")
-    run_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_id").parquet(state.run_rows)
+    run_rows.write.mode("overwrite").parquet(f"{state.run_rows}/epoch={epoch}")
     if history_path is not None:
         replace_stored_runs(spark, ok_history_rows(observations, load_time()), history_path)
     run_summary_of(pages, observations).withColumn("_epoch", F.lit(epoch)) \
@@ -136,7 +147,8 @@ def captured_rows(spark: SparkSession, state: CaptureState) -> DataFrame:
     rows = _read_or_none(spark, state.run_rows)
     if rows is None:
         return spark.createDataFrame([], "run_id bigint").limit(0)
-    return rows.select(*OBSERVATION_COLUMNS, F.col("run_id").cast("long").alias("run_id"), "query_index")
+    newest = rows.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    return rows.join(newest, ["run_id", "epoch"], "left_semi").select(*OBSERVATION_COLUMNS, "run_id", "query_index")
 
 
 def current_run_summary(spark: SparkSession, state: CaptureState) -> DataFrame:
