@@ -164,11 +164,12 @@ def _searched(count: int, same: bool):
 def _search(tiles: DataFrame, anchors: DataFrame, slots: int, blocks: int, count: int, same: bool) -> DataFrame:
     """The ``count`` best rows of all tiles for each window of the anchors (id, label, vector, windows), with their rank.
 
-    Tiles are dealt to slots, and every block of anchors visits every slot.
+    Tiles are dealt to slots, and every block of anchors visits every slot. The blocks
+    are small before they are copied for the slots, and so must be kept from being broadcast.
     """
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
     packed = anchors.groupBy(block).agg(F.collect_list(F.struct("id", "label", "vector", "windows")).alias("anchors"))
-    visits = packed.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
+    visits = packed.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot")).hint("merge")
     slot = ((F.shiftright("tile", 32) + F.col("tile") % (1 << 32)) % slots).cast("int")
     met = visits.join(tiles.withColumn("slot", slot), "slot").select("ids", "labels", "vectors", "anchors")
     found = met.mapInArrow(_searched(count, same), ", ".join(f"{c} long" for c in _FOUND)).distinct()

@@ -41,6 +41,14 @@ def test_agrees_with_comparing_all_rows(spark, monkeypatch):
     assert set(found) == expected(rows, 20)
 
 
+def test_blocks_of_anchors_are_not_broadcast(spark):
+    """Each slot gets a copy of all anchors, which together need not fit into the driver's memory."""
+    tiles = spark.range(9).selectExpr("id as tile", "binary('') as ids", "binary('') as labels", "binary('') as vectors")
+    anchors = spark.range(9).selectExpr("id", "0L as label", "array(1) as vector", "array(struct(0L as positive, 0L as positive_score, 0L as low, 0L as high)) as windows")
+    plan = H._search(tiles, anchors, 200, 1, 5, True)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_table(spark):
     assert H.mine_hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).collect() == []
 
