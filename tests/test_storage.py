@@ -248,6 +248,21 @@ def test_a_replaced_run_keeps_no_rows_of_other_days(spark, batch, tmp_path):
     assert [str(r.obs_date) for r in read_history(spark, path).collect()] == ["2026-05-01"]
 
 
+def test_runs_are_replaced_in_a_history_by_day(spark, batch, tmp_path):
+    path = str(tmp_path / "history")
+    ST.keep_by_day(spark, path)
+    ST.append_rows(spark.createDataFrame(history_rows(), HISTORY_SCHEMA), path)
+    for more in (1, 2, 2):
+        ST.keep_by_day(spark, path)
+        ST.replace_runs(spark, batch.where("run_id = 102").withColumn("base_price", F.col("base_price") + more), path)
+        stored = read_history(spark, path)
+        assert stored.count() == 9
+        assert stored.where("run_id = 102 AND product_id = 'P3'").first().base_price == 2.40 + more
+    ST.append_rows(stored.where("run_id = 101"), path)
+    assert ST.dedupe_history(spark, path).count() == 9
+    assert not list((tmp_path / "history").glob("obs_date=*/run_id=*"))
+
+
 def test_numbers_are_read_as_json_writes_them(spark):
     from shelfwatch.sources.records import conform
     texts = ["4.15", "4.15d", "NaN", "1e2", "Infinity", " 4"]

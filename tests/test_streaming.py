@@ -95,6 +95,8 @@ def test_stream_ingest_records(spark, sf0001, tmp_path):
     expected = conform(raw).rows.where("status = 'OK'")
     assert got.count() == expected.count()
     assert got.select("record_id").distinct().count() == got.count()
+    assert TB.read_history(spark, str(tmp_path / "history")).count() == got.count()
+    assert not list((tmp_path / "history").glob("obs_date=*/run_id=*"))  # folders must not grow with the batches
 
 
 @pytest.mark.parametrize("delivery", ["stored", "reversed"])
