@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import extract as X
 from shelfwatch.plans.capture import observations_from_extracted, run_summary_of
-from shelfwatch.plans.storage import ok_history_rows, load_time, replace_stored_runs
+from shelfwatch.plans.storage import keep_by_day, load_time, ok_history_rows, replace_stored_runs
 from shelfwatch.schema import OBSERVATION_COLUMNS, PAGE_CAPTURES_SCHEMA
 from shelfwatch.session import cut_lineage
 
@@ -127,6 +127,8 @@ def run_capture_stream(spark: SparkSession, source: DataFrame, retailers: DataFr
                        history_path: str | None = None) -> CaptureState:
     """Consume every page capture available in ``source`` (a streaming DataFrame) and stop."""
     state = CaptureState(state_root)
+    if history_path is not None:
+        keep_by_day(spark, history_path)
     query = (source.writeStream
              .foreachBatch(lambda df, epoch: process_page_batch(spark, df, retailers, state, history_path, epoch))
              .option("checkpointLocation", state.checkpoint)

@@ -105,7 +105,10 @@ def test_stream_capture_refresh_and_summary(spark, sf0001, tmp_path, delivery):
     retailers = TB.read_retailers(spark, sf0001)
     order = pages if delivery == "stored" else pages.orderBy(F.desc("page_id"))
     src = split_into_files(order, str(tmp_path / "arrivals"), n=4)
-    state = SC.run_capture_stream(spark, SC.page_stream(spark, src), retailers, str(tmp_path / "state"))
+    state = SC.run_capture_stream(spark, SC.page_stream(spark, src), retailers, str(tmp_path / "state"), str(tmp_path / "history"))
     batch = CAP.scrape_observations(pages, retailers)
     assert_same(SC.captured_rows(spark, state), batch.where("status = 'OK'"))
+    stored = TB.read_history(spark, str(tmp_path / "history")).drop("obs_date", "ingested_at")
+    assert_same(stored, batch.where("status = 'OK'").drop("query_index"))
+    assert not list((tmp_path / "history").glob("obs_date=*/run_id=*"))  # folders must not grow with the runs
     assert_same(SC.current_run_summary(spark, state), CAP.run_summary_of(pages, batch))
