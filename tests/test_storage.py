@@ -109,6 +109,13 @@ def test_conform_records(spark):
     assert rejected == {3: ("bad_value", ["base_price"]), 4: ("unreadable", []), 5: ("unreadable", [])}
 
 
+def test_filters_do_not_read_payloads_again(spark):
+    from shelfwatch.sources.records import conform
+    c = conform(_records(spark))
+    for rows in (c.quarantine, c.rows.where("status = 'OK'")):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_quarantine_keeps_each_record_once(spark, tmp_path):
     path = str(tmp_path / "quarantine")
     ING.quarantine_records(spark, _records(spark).where("record_id <> 5"), path)
