@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,19 +24,64 @@ def _filled(columns: list[str]) -> Column:
     return F.expr(" and ".join(f"{c} is not null" for c in columns))
 
 
-def _one_to_one(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Pair the most similar products first, then by product, and pass over those that are paired already."""
-    taken_a, taken_b, kept = set(), set(), []
-    ordered = pairs.sort_values(["similarity", "product_a", "product_b"], ascending=[False, True, True])
-    for row, a, b in zip(ordered.index, ordered.product_a, ordered.product_b):
-        if a not in taken_a and b not in taken_b:
-            taken_a.add(a)
-            taken_b.add(b)
-            kept.append(row)
-    return pairs.loc[kept, MATCH_COLUMNS]
+MATCHES = ("retailer_a string, product_a string, retailer_b string, product_b string, similarity double, "
+           "unit_price_a double, unit_price_b double")
+
 
+def _one_to_one(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pair one retailer's products with those of each other retailer.
 
-MATCH_COLUMNS = ["retailer_a", "product_a", "retailer_b", "product_b", "similarity", "unit_price_a", "unit_price_b"]
+    The most similar products go first, then the smallest names, and products that are
+    paired already are passed over. A row links two titles and lists the products of each,
+    so products of one title are never compared one by one.
+    """
+    shops = defaultdict(lambda: ({}, {}, defaultdict(lambda: defaultdict(list))))
+    for row in rows.itertuples(index=False):
+        free_a, free_b, levels = shops[row.retailer_b]
+        # The smallest name comes last, where it is taken from.
+        if row.title_a not in free_a:
+            free_a[row.title_a] = sorted(zip(row.products_a, row.prices_a), reverse=True)
+        if row.title_b not in free_b:
+            free_b[row.title_b] = sorted(zip(row.products_b, row.prices_b), reverse=True)
+        levels[row.similarity][row.title_a].append(row.title_b)
+    kept = []
+    for retailer_b, (free_a, free_b, levels) in shops.items():
+        for similarity in sorted(levels, reverse=True):
+            partners = levels[similarity]
+            waiting = [(free_a[title][-1][0], title) for title in partners if free_a[title]]
+            heapq.heapify(waiting)
+            while waiting:
+                title = waiting[0][1]
+                open_b = [free_b[other] for other in partners[title] if free_b[other]]
+                if not open_b:
+                    heapq.heappop(waiting)
+                    continue
+                product_a, price_a = free_a[title].pop()
+                product_b, price_b = min(open_b, key=lambda products: products[-1][0]).pop()
+                kept.append((rows.retailer_a.iloc[0], product_a, retailer_b, product_b, similarity, price_a, price_b))
+                if free_a[title]:
+                    heapq.heapreplace(waiting, (free_a[title][-1][0], title))
+                else:
+                    heapq.heappop(waiting)
+    return pd.DataFrame(kept, columns=[column.split()[0] for column in MATCHES.split(", ")])
+
+
+def _similar_titles(titles: DataFrame, min_similarity: float) -> DataFrame:
+    """Every two titles that fit and share enough words, in both orders, each also with itself.
+
+    Two such titles have one of their rarest words in common, so only those that share one are compared.
+    """
+    each = titles.select("title", F.explode("words").alias("word"))
+    ranked = each.join(each.groupBy("word").agg(F.count("*").alias("n")), "word").groupBy("title").agg(
+        F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"))
+    shared_at_least = F.ceil(F.size("ranked") * min_similarity - 1e-9)
+    rarest = F.slice(F.col("ranked.word"), F.lit(1), (F.size("ranked") - shared_at_least + 1).cast("int"))
+    keyed = titles.join(ranked, "title").withColumn("word", F.explode(rarest))
+    a, b = (keyed.select(*FIT, "word", *[F.col(c).alias(f"{c}_{side}") for c in ("title", "brand", "words")]) for side in "ab")
+    fits = F.coalesce(F.col("brand_a") == F.col("brand_b"), F.lit(True))
+    similarity = F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))
+    return (a.join(b, [*FIT, "word"]).where(fits).withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
+            .select(*FIT, "title_a", "title_b", "similarity").distinct())
 
 
 def product_matches(history: DataFrame, min_similarity: float = 0.85) -> DataFrame:
@@ -41,28 +89,22 @@ def product_matches(history: DataFrame, min_similarity: float = 0.85) -> DataFra
 
     Products match if their attributes are equal, their brands don't contradict each
     other and their titles share at least ``min_similarity`` of their distinct words.
-    Two such titles have one of their rarest words in common, so only products that
-    share one of those are compared.
+    Titles are compared once each, however many products carry them.
     """
     latest = newest_per(ok_rows(history)).where(_filled(["title", "unit_price", *FIT]))
     runs = F.regexp_extract_all("title", F.lit(r"\p{L}+|\p{Nd}+"), F.lit(0))
     brand = F.lower(strip(F.nullif("brand", F.lit("Unknown"))))
     rows = cut_lineage(latest.select("retailer", "product_id", "unit_price", *FIT, brand.alias("brand"),
-                                     F.array_distinct(F.transform(runs, F.lower)).alias("words")), "titles")
-    each = rows.select(*PRODUCT_KEYS, F.explode("words").alias("word"))
-    ranked = each.join(each.groupBy("word").agg(F.count("*").alias("n")), "word").groupBy(*PRODUCT_KEYS).agg(
-        F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"))
-    shared_at_least = F.ceil(F.size("ranked") * min_similarity - 1e-9)
-    rarest = F.slice(F.col("ranked.word"), F.lit(1), (F.size("ranked") - shared_at_least + 1).cast("int"))
-    keyed = rows.join(ranked, PRODUCT_KEYS).withColumn("word", F.explode(rarest))
-    a, b = (keyed.select(*FIT, "word", *[F.col(c).alias(f"{c.removesuffix('_id')}_{side}") for c in ("retailer", "product_id", "unit_price", "brand", "words")])
-            for side in "ab")
-    fits = F.coalesce(F.col("brand_a") == F.col("brand_b"), F.lit(True)) & (F.col("retailer_a") < F.col("retailer_b"))
-    similarity = F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))
-    pairs = (a.join(b, [*FIT, "word"]).where(fits).withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
-             .select(*FIT, *MATCH_COLUMNS).distinct())
-    return pairs.groupBy("retailer_a", "retailer_b", *FIT).applyInPandas(
-        _one_to_one, "retailer_a string, product_a string, retailer_b string, product_b string, similarity double, unit_price_a double, unit_price_b double")
+                                     F.array_sort(F.array_distinct(F.transform(runs, F.lower))).alias("words")), "products")
+    alike = [*FIT, "brand", "words"]
+    titles = cut_lineage(rows.select(*alike).distinct().withColumn("title", F.monotonically_increasing_id()), "titles")
+    same = [rows[c].eqNullSafe(titles[c]) for c in alike]
+    held = cut_lineage(rows.join(titles, same).groupBy("retailer", "title").agg(
+        F.collect_list(F.struct("product_id", "unit_price")).alias("held")), "held-titles")
+    a, b = (held.select(F.col("retailer").alias(f"retailer_{side}"), F.col("title").alias(f"title_{side}"),
+                        F.col("held.product_id").alias(f"products_{side}"), F.col("held.unit_price").alias(f"prices_{side}")) for side in "ab")
+    met = _similar_titles(titles, min_similarity).join(a, "title_a").join(b, "title_b").where("retailer_a < retailer_b")
+    return met.groupBy("retailer_a", *FIT).applyInPandas(_one_to_one, MATCHES)
 
 
 def price_leadership(history: DataFrame, retailers: DataFrame, max_days: int = 14) -> DataFrame:

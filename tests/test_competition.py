@@ -45,3 +45,12 @@ def test_matching_is_one_to_one(spark):
     for at_least in (0.3, 0.5, 0.85, 1.0):
         found = {tuple(r) for r in product_matches(history, at_least).collect()}
         assert found == expected(history, at_least) and found
+
+
+def test_products_of_one_title_are_not_compared_one_by_one(spark):
+    # Made-up products: 20,000 of one title at each of two retailers would give 400 million pairs.
+    history = _history(spark, [{"retailer": r, "product_id": "1", "brand": "Acme", "title": "Cola Zero Can 330 ml", "day": "2026-01-05", "sugar_class": "zero",
+                                "variant": "Zero Sugar", "container": "Can", "pack_count": 1, "total_litres": 0.33, "unit_price": 2.0} for r in "ab"])
+    many = history.drop("product_id").crossJoin(spark.range(20_000).selectExpr("lpad(id, 5, '0') as product_id")).select(*history.columns)
+    found = product_matches(many)
+    assert found.count() == 20_000 and found.where("product_a = product_b and similarity = 1").count() == 20_000
