@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.money import cents, exact_mean
 from shelfwatch.functions.text import non_empty, strip
-from shelfwatch.operators.history import PRODUCT_KEYS, one_per_run
+from shelfwatch.operators.history import PRODUCT_KEYS
 from shelfwatch.operators.prices import LATEST_PRICES_SQL, latest_prices, newest_per, ok_rows
 from shelfwatch.session import cut_lineage
 
@@ -114,11 +114,12 @@ def price_leadership(history: DataFrame, retailers: DataFrame, max_days: int = 1
     aside. It is followed if the other retailer moves the line the same way within ``max_days``
     days. Moves meet only the competitors that sell the line, each with its few days of moves.
     """
+    # Copies of a row have its price and its place in the series, so they add no change.
     rows = ok_rows(history).where((F.col("base_price") > 0) & ~non_empty(F.col("clubcard_price_text")))
-    rows = cut_lineage(one_per_run(rows, [*PRODUCT_KEYS, "run_id", "scraped_at", "obs_date", "base_price", *LINE]), "plain-prices")
     before = F.lag("base_price").over(Window.partitionBy(*PRODUCT_KEYS).orderBy("scraped_at", "run_id"))
     moves = (rows.withColumn("direction", F.signum(F.col("base_price") - before)).where("direction <> 0").where(_filled(LINE))
              .select("retailer", *LINE, "direction", "obs_date").distinct())
+    moves = cut_lineage(moves, "price-moves")
     markets = retailers.select("retailer", "market")
     sold = rows.where(_filled(LINE)).select("retailer", *LINE).distinct().join(markets, "retailer").withColumnRenamed("retailer", "follower")
     answers = moves.groupBy(F.col("retailer").alias("follower"), *LINE, "direction").agg(F.collect_set("obs_date").alias("days"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from shelfwatch import jobs
+from shelfwatch.operators import competition
 
 
 def plan_of(df) -> str:
@@ -15,6 +17,15 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+def operators(df) -> list[str]:
+    """The names of the plan's operators, from the scans upwards."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
+
+
+def first(df, kind: str) -> int:
+    return next(i for i, name in enumerate(operators(df)) if kind in name)
+
+
 def test_latest_prices_limits_before_the_shuffle(spark, sf0001):
     plan = plan_of(jobs.latest_prices(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
@@ -50,3 +61,10 @@ def test_positions_within_groups_match_a_window(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     flat = global_position(df, order, "pos")
     assert sorted(r.pos for r in flat.collect()) == list(range(1, 5001))
+
+
+def test_price_leadership_stores_only_moves(spark, sf0001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(competition, "cut_lineage", lambda df, purpose: stored.append(df) or df)
+    jobs.price_leadership(spark, sf0001)
+    assert stored and all("direction" in df.columns for df in stored)
