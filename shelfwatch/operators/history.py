@@ -103,11 +103,13 @@ def promo_frequency(history: DataFrame) -> DataFrame:
 def history_quality(history: DataFrame) -> DataFrame:
     """Defect profile per retailer and day: failures, missing values, zero prices, repeats, runs.
 
-    Rows are first counted per (run_id, product_id), the unit of repetition,
-    so distinct rows and repeats come from one partially aggregated pass.
+    Rows are first counted per (run_id, product_id), the unit of repetition. Nearly
+    every row has its own, so rows are spread by it before they are counted: counting
+    them where they are read would hold a whole part of the input in memory.
     """
     ok = F.col("status") == "OK"
-    per_row = history.groupBy("retailer", "obs_date", "run_id", "product_id").agg(
+    parts = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    per_row = history.repartition(parts, "run_id", "product_id").groupBy("retailer", "obs_date", "run_id", "product_id").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.count_if(ok).alias("_ok"),
         F.count_if(ok & F.col("unit_price").isNull()).alias("_null_unit"),

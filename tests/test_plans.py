@@ -68,3 +68,8 @@ def test_price_leadership_stores_only_moves(spark, sf0001, monkeypatch):
     monkeypatch.setattr(competition, "cut_lineage", lambda df, purpose: stored.append(df) or df)
     jobs.price_leadership(spark, sf0001)
     assert stored and all("direction" in df.columns for df in stored)
+
+
+def test_quality_spreads_rows_before_counting_them(spark, sf0001):
+    quality = jobs.history_quality(spark, sf0001)
+    assert first(quality, "Exchange") < first(quality, "Aggregate")
