@@ -139,7 +139,9 @@ def capture_instant(scraped_at: Column) -> Column:
 
 def late_loads(history: DataFrame, max_delay_hours: float = 24) -> DataFrame:
     """Runs loaded more than ``max_delay_hours`` after their last page was captured."""
-    runs = history.groupBy("run_id").agg(
+    # Comparing texts needs sorted rows, so the few different times of a run are found by hashing first.
+    times = history.groupBy("run_id", "retailer", "scraped_at").agg(F.min("ingested_at").alias("ingested_at"))
+    runs = times.groupBy("run_id").agg(
         F.min("retailer").alias("retailer"),
         F.max("scraped_at").alias("captured_at"),
         F.min("ingested_at").alias("loaded_at"),

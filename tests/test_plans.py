@@ -73,3 +73,8 @@ def test_price_leadership_stores_only_moves(spark, sf0001, monkeypatch):
 def test_quality_spreads_rows_before_counting_them(spark, sf0001):
     quality = jobs.history_quality(spark, sf0001)
     assert first(quality, "Exchange") < first(quality, "Aggregate")
+
+
+def test_late_loads_do_not_sort_the_rows_they_read(spark, sf0001):
+    late = jobs.late_loads(spark, sf0001)
+    assert first(late, "HashAggregate") < first(late, "Sort")
