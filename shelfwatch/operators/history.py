@@ -166,8 +166,8 @@ AUDITED_COLUMNS = ["container", "is_flavoured", "pack", "pack_count", "sugar_cla
                    "total_litres", "unit_price", "variant"]
 
 
-def _with_current_attributes(df: DataFrame) -> DataFrame:
-    """Add each audited attribute as the current rules give it for title and price, under ``_d_<name>``."""
+def _with_title_attributes(df: DataFrame) -> DataFrame:
+    """Add each audited attribute that depends on the title alone, under ``_d_<name>``."""
     title = F.col("title")
     df = df.withColumn("_pack", name_pack(title))
     df = df.withColumns({
@@ -179,24 +179,29 @@ def _with_current_attributes(df: DataFrame) -> DataFrame:
         "_d_pack_count": Q.pack_count(title),
         "_unit": Q.unit_litres(title),
     })
-    df = df.withColumn("_d_total_litres", Q.total_litres(F.col("_unit"), F.col("_d_pack_count")))
+    return df.withColumn("_d_total_litres", Q.total_litres(F.col("_unit"), F.col("_d_pack_count")))
+
+
+def _with_current_attributes(df: DataFrame) -> DataFrame:
+    """Add each audited attribute as the current rules give it for title and price, under ``_d_<name>``."""
+    df = df if "_d_total_litres" in df.columns else _with_title_attributes(df)
     return df.withColumn("_d_unit_price", Q.unit_price(F.col("base_price"), F.col("_d_total_litres")))
 
 
 def enrichment_audit(history: DataFrame) -> DataFrame:
     """Stored rows whose derived attributes differ from what the current rules give."""
-    df = _with_current_attributes(one_per_run(
-        ok_rows(history).where(F.col("title").isNotNull()),
-        ["run_id", "product_id", "retailer", "title", "base_price"] + AUDITED_COLUMNS))
+    columns = ["run_id", "product_id", "retailer", "title", "base_price", *AUDITED_COLUMNS]
+    rows = ok_rows(history).where(F.col("title").isNotNull()).select(*columns)
+    # A product keeps its title from run to run, so the rules read each title once.
+    titles = _with_title_attributes(rows.select("title").distinct())
+    df = _with_current_attributes(rows.join(titles, "title"))
     flags = [F.when(~F.col(c).eqNullSafe(F.col(f"_d_{c}")), F.lit(c)) for c in AUDITED_COLUMNS]
-    # One row per mismatching column, regrouped per row. Exploding instead of
-    # filtering on the array keeps the optimizer from pushing a predicate over
-    # the derived attributes below the deduplication, where it would re-run
-    # every rule once per stored copy and per use.
-    names = df.select("run_id", "product_id", "retailer",
-                      F.explode(F.filter(F.array(*flags), lambda x: x.isNotNull())).alias("_column"))
-    return names.groupBy("run_id", "product_id", "retailer").agg(
-        F.array_sort(F.collect_list("_column")).alias("mismatched"))
+    names = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    # Only mismatching rows are brought together. Exploding instead of filtering on the names
+    # keeps the optimizer from working out every rule again for the filter.
+    wrong = df.select(*columns, F.explode(F.filter(F.array(names), lambda found: F.size(found) > 0)).alias("_names")).distinct()
+    return wrong.groupBy("run_id", "product_id", "retailer").agg(
+        F.array_sort(F.flatten(F.collect_list("_names"))).alias("mismatched"))
 
 
 def reenriched(history: DataFrame) -> DataFrame:

@@ -78,3 +78,7 @@ def test_quality_spreads_rows_before_counting_them(spark, sf0001):
 def test_late_loads_do_not_sort_the_rows_they_read(spark, sf0001):
     late = jobs.late_loads(spark, sf0001)
     assert first(late, "HashAggregate") < first(late, "Sort")
+
+
+def test_audit_reads_each_title_once(spark, sf0001):
+    assert any("Join" in name for name in operators(jobs.enrichment_audit(spark, sf0001)))
