@@ -251,6 +251,22 @@ def _amount(text: Column, pattern: str, group: int) -> Column:
     return F.when(m != "", F.regexp_replace(m, ",", ".").try_cast("double"))
 
 
+BADGE_AMOUNTS = ["multibuy_n", "multibuy_total", "was", "now", "pct", "paid", "free", "member", "euro_off", "cents_off"]
+
+
+def _badge_amounts(texts: DataFrame) -> DataFrame:
+    """The amounts that each badge text states, NULL where it has none of that form."""
+    t = F.col("clubcard_price_text")
+    amounts = [
+        _amount(t, MULTIBUY_PATTERN, 1), _amount(t, MULTIBUY_PATTERN, 2),
+        _amount(t, WAS_NOW_PATTERN, 1), _amount(t, WAS_NOW_PATTERN, 2),
+        F.coalesce(_amount(t, PERCENT_PATTERN, 1), F.when(t.rlike(HALF_PRICE_PATTERN), F.lit(50.0))),
+        _amount(t, BUY_GET_PATTERN, 1), _amount(t, BUY_GET_PATTERN, 2), _amount(t, MEMBER_PATTERN, 1),
+        F.coalesce(_amount(t, EURO_OFF_PATTERN, 1), _amount(t, SAVE_AMOUNT_PATTERN, 1)),
+        _amount(t, SAVE_CENTS_PATTERN, 1) / F.lit(100.0)]
+    return texts.select(t, *[amount.alias(name) for name, amount in zip(BADGE_AMOUNTS, amounts)])
+
+
 def promo_depth(history: DataFrame) -> DataFrame:
     """Discount depth of each promoted observation relative to its shelf price.
 
@@ -261,19 +277,12 @@ def promo_depth(history: DataFrame) -> DataFrame:
     price is missing or zero, or the offer does not fit the shelf price, as when
     a multibuy costs more for each unit.
     """
-    df = one_per_run(ok_rows(history).where(non_empty(F.col("clubcard_price_text"))), SERIES_COLUMNS)
-    t = F.col("clubcard_price_text")
+    promoted = ok_rows(history).where(non_empty(F.col("clubcard_price_text")))
+    df = one_per_run(promoted, SERIES_COLUMNS)
+    # Many observations share a badge text, so each text is read once.
+    df = df.join(_badge_amounts(promoted.select("clubcard_price_text").distinct()), "clubcard_price_text")
     price = F.col("base_price")
-    multibuy_n = _amount(t, MULTIBUY_PATTERN, 1)
-    multibuy_total = _amount(t, MULTIBUY_PATTERN, 2)
-    was = _amount(t, WAS_NOW_PATTERN, 1)
-    now = _amount(t, WAS_NOW_PATTERN, 2)
-    pct = F.coalesce(_amount(t, PERCENT_PATTERN, 1), F.when(t.rlike(HALF_PRICE_PATTERN), F.lit(50.0)))
-    paid = _amount(t, BUY_GET_PATTERN, 1)
-    free = _amount(t, BUY_GET_PATTERN, 2)
-    member = _amount(t, MEMBER_PATTERN, 1)
-    euro_off = F.coalesce(_amount(t, EURO_OFF_PATTERN, 1), _amount(t, SAVE_AMOUNT_PATTERN, 1))
-    cents_off = _amount(t, SAVE_CENTS_PATTERN, 1) / F.lit(100.0)
+    multibuy_n, multibuy_total, was, now, pct, paid, free, member, euro_off, cents_off = map(F.col, BADGE_AMOUNTS)
     kind = (F.when(was.isNotNull() & now.isNotNull(), F.lit("was_now"))
             .when(multibuy_n.isNotNull() & multibuy_total.isNotNull(), F.lit("multibuy"))
             .when(paid.isNotNull() & free.isNotNull(), F.lit("buy_get_free"))

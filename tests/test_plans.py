@@ -82,3 +82,7 @@ def test_late_loads_do_not_sort_the_rows_they_read(spark, sf0001):
 
 def test_audit_reads_each_title_once(spark, sf0001):
     assert any("Join" in name for name in operators(jobs.enrichment_audit(spark, sf0001)))
+
+
+def test_badge_texts_are_read_once_each(spark, sf0001):
+    assert any("Join" in name for name in operators(jobs.promo_depth(spark, sf0001)))
