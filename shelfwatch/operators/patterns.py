@@ -1,11 +1,12 @@
 """How each product's price and promotions run over time: lasting price levels and promotion cycles.
 
 The days and runs of one product fit into one task, however large the history
-is, so both jobs bring a product's series together and settle it there.
+is, so both jobs bring a product's series together in one row and settle it there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -61,23 +62,24 @@ def price_shifts(history: DataFrame, penalty: float = 1) -> DataFrame:
     """
     weight = Fraction(str(penalty))
 
-    def levels(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["scraped_at", "run_id"])
-        prices = rows.cents.to_numpy(np.int64)
-        starts = np.array(level_starts(prices, weight))
-        ends = np.r_[starts[1:], len(rows)]
-        price = np.array([lower_median(prices[a:b]) for a, b in zip(starts, ends)]) / 100
-        at, run = rows.scraped_at.to_numpy(), rows.run_id.to_numpy()
-        return pd.DataFrame({
-            "retailer": rows.retailer.iloc[0], "product_id": rows.product_id.iloc[0], "level_no": range(1, len(starts) + 1),
-            "first_run_id": run[starts], "start_at": at[starts], "end_at": at[ends - 1], "observations": ends - starts,
-            "level_price": price, "change": [None, *(price[1:] / price[:-1] - 1)]})
+    def levels(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = []
+            for product in frame.itertuples(index=False):
+                starts, price = level_starts(product.cents, weight), None
+                for number, (a, b) in enumerate(zip(starts, [*starts[1:], len(product.cents)]), 1):
+                    before, price = price, lower_median(product.cents[a:b]) / 100
+                    found.append((product.retailer, product.product_id, number, product.run_id[a], product.scraped_at[a],
+                                  product.scraped_at[b - 1], b - a, price, None if before is None else price / before - 1))
+            yield pd.DataFrame(found, columns=["retailer", "product_id", "level_no", "first_run_id", "start_at", "end_at",
+                                               "observations", "level_price", "change"])
 
     rows = one_per_run(ok_rows(history).where("base_price > 0"), [*PRODUCT_KEYS, "run_id", "scraped_at", "base_price"])
-    return (rows.select(*PRODUCT_KEYS, "run_id", "scraped_at", cents(F.col("base_price")).cast("long").alias("cents"))
-            .groupBy(*PRODUCT_KEYS).applyInPandas(
-                levels, "retailer string, product_id string, level_no int, first_run_id long, start_at string, end_at string, "
-                        "observations long, level_price double, change double"))
+    observed = F.struct("scraped_at", "run_id", cents(F.col("base_price")).cast("long").alias("cents"))
+    series = rows.groupBy(*PRODUCT_KEYS).agg(F.array_sort(F.collect_list(observed)).alias("series"))
+    return series.select(*PRODUCT_KEYS, "series.scraped_at", "series.run_id", "series.cents").mapInPandas(
+        levels, "retailer string, product_id string, level_no int, first_run_id long, start_at string, end_at string, "
+                "observations long, level_price double, change double")
 
 
 def strongest_cycle(days: np.ndarray, promoted: np.ndarray) -> tuple[int, float, int] | None:

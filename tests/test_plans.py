@@ -86,3 +86,7 @@ def test_audit_reads_each_title_once(spark, sf0001):
 
 def test_badge_texts_are_read_once_each(spark, sf0001):
     assert any("Join" in name for name in operators(jobs.promo_depth(spark, sf0001)))
+
+
+def test_price_levels_take_many_products_at_once(spark, sf0001):
+    assert "MapInPandas" in operators(jobs.price_shifts(spark, sf0001))
