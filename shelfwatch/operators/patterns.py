@@ -105,15 +105,16 @@ def promotion_cycles(history: DataFrame) -> DataFrame:
     promotion or not repeats most reliably. Products never or always promoted, and
     those with few known days, have none and are left out.
     """
-    def cycles(rows: pd.DataFrame) -> pd.DataFrame:
-        days, promoted = rows.day.to_numpy(), rows.promoted.to_numpy()
-        found = strongest_cycle(days, promoted)
-        return pd.DataFrame([(rows.retailer.iloc[0], rows.product_id.iloc[0], *found, days[promoted == 1].max(), days.max())] if found else [],
-                            columns=["retailer", "product_id", "cycle_days", "strength", "pairs", "last_promoted", "last_known"])
+    def cycles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [(product.retailer, product.product_id, *cycle, product.day[product.promoted == 1].max(), product.day.max())
+                     for product in frame.itertuples(index=False) if (cycle := strongest_cycle(product.day, product.promoted))]
+            yield pd.DataFrame(found, columns=["retailer", "product_id", "cycle_days", "strength", "pairs", "last_promoted", "last_known"])
 
     days = ok_rows(history).groupBy(*PRODUCT_KEYS, F.unix_date("obs_date").alias("day")).agg(
         F.max(non_empty(F.col("clubcard_price_text")).cast("int")).alias("promoted"))
-    found = days.groupBy(*PRODUCT_KEYS).applyInPandas(
+    series = days.groupBy(*PRODUCT_KEYS).agg(F.collect_list(F.struct("day", "promoted")).alias("series"))
+    found = series.select(*PRODUCT_KEYS, "series.day", "series.promoted").mapInPandas(
         cycles, "retailer string, product_id string, cycle_days int, strength double, pairs long, last_promoted int, last_known int")
     ahead = F.expr("last_promoted + ((last_known - last_promoted) div cycle_days + 1) * cycle_days").cast("int")
     return found.select(*PRODUCT_KEYS, "cycle_days", "strength", "pairs", F.date_from_unix_date("last_promoted").alias("last_promoted"),

@@ -90,3 +90,7 @@ def test_badge_texts_are_read_once_each(spark, sf0001):
 
 def test_price_levels_take_many_products_at_once(spark, sf0001):
     assert "MapInPandas" in operators(jobs.price_shifts(spark, sf0001))
+
+
+def test_promotion_cycles_take_many_products_at_once(spark, sf0001):
+    assert "MapInPandas" in operators(jobs.promotion_cycles(spark, sf0001))
