@@ -4,7 +4,8 @@ Markup parsing is the one step that needs Python on the executors. It runs
 with ``mapInArrow``: each task parses its own pages batch by batch and emits
 Arrow record batches of cards, with no shuffle and no row-at-a-time UDF. Only
 the columns the cards need cross into Python, and failed pages are filtered
-out before that.
+out before that. Spark limits an Arrow batch by its rows, so markup crosses in
+short pieces, one a row: a batch then stays small however long the pages are.
 """
 
 from __future__ import annotations
@@ -40,6 +41,12 @@ EXTRACTED_SCHEMA = T.StructType(
 PAGES_AT_ONCE = 100
 """Pages whose markup and cards a task holds as Python objects at a time."""
 
+CHARS_AT_ONCE = 8_000_000
+"""Characters of markup from which a task parses the pages that it holds, even if they are fewer."""
+
+PIECE_CHARS = 1000
+"""Characters of markup in one row on its way into Python."""
+
 _ARROW_TYPES = {"page_id": pa.int64(), "run_id": pa.int64(), "query_index": pa.int32(),
                 "card_index": pa.int32()}
 
@@ -69,19 +76,58 @@ def _cards_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
+def _whole_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put pages together from their pieces, which follow each other; ``piece`` counts them from 0."""
+    names = PAGE_PASS_THROUGH + ["html"]
+    pages: list[tuple] = []
+    pieces: list[str] = []
+    chars = 0
+
+    def joined() -> pa.RecordBatch:
+        columns = zip(names, zip(*pages))
+        return pa.RecordBatch.from_arrays([pa.array(c, type=_ARROW_TYPES.get(n, pa.string())) for n, c in columns], names=names)
+
+    page: tuple = ()
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            part = batch.slice(start, 1000)
+            for number, piece, *columns in zip(*(part.column(c).to_pylist() for c in ["piece", "html", *PAGE_PASS_THROUGH])):
+                if number == 0:
+                    if pieces:
+                        pages.append((*page, "".join(pieces)))
+                    if len(pages) == PAGES_AT_ONCE or chars >= CHARS_AT_ONCE:
+                        yield joined()
+                        pages, chars = [], 0
+                    page, pieces = tuple(columns), []
+                pieces.append(piece)
+                chars += len(piece)
+    if pieces:
+        pages.append((*page, "".join(pieces)))
+        yield joined()
+
+
+def _cards_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _cards_of_batches(_whole_pages(batches))
+
+
 def successful_pages(pages: DataFrame) -> DataFrame:
     """Pages fetched with status 200 that carry markup."""
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
+def page_pieces(pages: DataFrame) -> DataFrame:
+    """The markup of each page in pieces that follow each other, counted from 0 in ``piece``."""
+    pieces = F.regexp_extract_all("html", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    return pages.select(*PAGE_PASS_THROUGH, F.posexplode(pieces).alias("piece", "html"))
+
+
 def extract_with_errors(pages: DataFrame) -> DataFrame:
     """Cards of every successful page, plus one row with ``parse_error`` for a page that failed to parse.
 
     Pages are parsed where they are read, so markup is never shuffled. Copies of a
     page give equal rows, and these are dropped afterwards.
     """
-    src = successful_pages(pages).select(*PAGE_PASS_THROUGH, "html")
-    return src.mapInArrow(_cards_of_batches, EXTRACTED_SCHEMA).distinct()
+    return page_pieces(successful_pages(pages)).mapInArrow(_cards_of_pieces, EXTRACTED_SCHEMA).distinct()
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:

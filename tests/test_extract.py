@@ -91,3 +91,26 @@ def test_pages_are_parsed_a_few_at_a_time():
     columns |= {c: ["x"] * n for c in ("retailer", "market", "currency", "query", "url", "scraped_at")}
     parts = [set(part.column("page_id").to_pylist()) for part in _cards_of_batches(iter([pa.RecordBatch.from_pydict(columns)]))]
     assert max(map(len, parts)) <= PAGES_AT_ONCE and set().union(*parts) == set(range(n))
+
+
+def test_long_markup_crosses_into_python_in_short_rows(spark):
+    from shelfwatch.operators.extract import PIECE_CHARS, page_pieces
+    page = PAGE + "\r\n<!-- \U0001f964é -->" * 20_000 + '<i data-testid="ProductCardWrapper-104"></i>'
+    row = dict(retailer="r", run_id=1, query_index=0, http_status=200, html=page)
+    pages = _pages(spark, [tuple((row | {"page_id": n}).get(f.name) for f in PAGE_CAPTURES_SCHEMA.fields) for n in range(30)])
+    assert "regexp_extract_all" in extract_cards(pages)._jdf.queryExecution().toString()
+    pieces = page_pieces(pages.where("page_id = 7")).orderBy("piece").collect()
+    assert max(len(p.html) for p in pieces) <= PIECE_CHARS and "".join(p.html for p in pieces) == page
+    cards = extract_cards(pages).groupBy("page_id").agg({"sku": "max", "card_index": "count"}).collect()
+    assert sorted((c["page_id"], c["max(sku)"], c["count(card_index)"]) for c in cards) == [(n, "104", 4) for n in range(30)]
+
+
+def test_pages_are_put_together_from_their_pieces():
+    import pyarrow as pa
+
+    from shelfwatch.operators.extract import PAGE_PASS_THROUGH, _whole_pages
+    pieces = [(1, 0, "ab"), (1, 1, "c"), (1, 0, "ab"), (1, 1, "c"), (2, 0, "de")]  # a page that comes twice stays two pages
+    rows = [dict.fromkeys(PAGE_PASS_THROUGH) | {"page_id": p, "piece": n, "html": text} for p, n, text in pieces]
+    for cut in range(1, 5):  # a page may go on in the next batch
+        parts = _whole_pages(iter([pa.RecordBatch.from_pylist(rows[:cut]), pa.RecordBatch.from_pylist(rows[cut:])]))
+        assert [(r["page_id"], r["html"]) for part in parts for r in part.to_pylist()] == [(1, "abc"), (1, "abc"), (2, "de")]
